@@ -61,7 +61,7 @@ def customer_records(patients: DataFrame, records: DataFrame, customer_ids) -> D
     """Records of the given customers that exist in the patient table."""
     wanted = patients.filter(F.col("customer_id").isin(list(set(customer_ids)))).select("customer_id")
     return records.filter(F.col("customer_id").isin(list(set(customer_ids)))).join(
-        wanted, "customer_id", "left_semi")
+        wanted, "customer_id", "left_semi").select(*records.columns)
 
 
 def related_rows(patients: DataFrame, records: DataFrame, contracts: DataFrame, members: DataFrame) -> DataFrame:

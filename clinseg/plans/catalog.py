@@ -159,3 +159,29 @@ def catalog_notes(spark: SparkSession, tables_dir: str, run_ts=None, run_date=No
     return done["health_record"].select(
         "health_data_id", "customer_id", "source_id", "data_type", "file_name", "file_path", "file_format",
         "file_size_kb", "collection_date", "ingestion_timestamp", "processed_flag")
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) for the
+# corpus and listing steps; tests compare the jobs with it.
+CORPUS_SCAN_SQL = "SELECT idx, note, pos FROM note_corpus"
+
+DEDUP_KEEP_FIRST_SQL = """
+SELECT idx, note, pos FROM (
+  SELECT idx, note, pos, row_number() OVER (PARTITION BY idx ORDER BY pos) AS rn FROM note_corpus) c
+WHERE rn = 1
+"""
+
+ASSIGN_CUSTOMER_IDS_SQL = f"""
+SELECT idx, pos, row_number() OVER (ORDER BY pos) - 1 AS row_number,
+       'CUST_' || lpad(CAST(row_number() OVER (ORDER BY pos) - 1 AS VARCHAR), 6, '0') AS customer_id
+FROM ({DEDUP_KEEP_FIRST_SQL}) d
+"""
+
+NOTE_FILE_LISTING_SQL = "SELECT path, length FROM note_files WHERE suffix(path, '.json')"
+
+INGEST_COUNTS_SQL = """
+SELECT count(*) AS listed,
+       count(*) FILTER (WHERE substring(md5(path), 1, 20) NOT IN (SELECT health_data_id FROM health_record)) AS inserted,
+       count(*) FILTER (WHERE substring(md5(path), 1, 20) IN (SELECT health_data_id FROM health_record)) AS skipped
+FROM note_files WHERE suffix(path, '.json')
+"""

@@ -123,3 +123,72 @@ def clustered_write(spark: SparkSession, tables_dir: str, target: str | None = N
         out.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
                                                                            "row_count"))
     return out[0].unionByName(out[1])
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) stating what
+# each lookup returns with the default parameters; tests compare the jobs with it.
+RECORDS_JOIN_FEATURES_SQL = """
+SELECT f.feature_id, f.health_data_id, r.customer_id, r.disease_category,
+       f.feature_type, f.feature_name, f.feature_value
+FROM health_feature f JOIN health_record r ON r.health_data_id = f.health_data_id
+"""
+
+RECORDS_LEFT_JOIN_FEATURES_SQL = """
+SELECT r.health_data_id, r.customer_id, f.feature_id, f.feature_type, f.feature_name, f.feature_value
+FROM health_record r LEFT JOIN health_feature f ON r.health_data_id = f.health_data_id
+"""
+
+RECORDS_BY_DATE_RANGE_SQL = """
+SELECT * FROM health_record WHERE collection_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
+"""
+
+RECORDS_BY_KEY_SQL = """
+SELECT 'health_feature' AS table_name, feature_id AS row_key
+FROM health_feature WHERE feature_type IN ('risk', 'category')
+"""
+
+PENDING_NOTES_SQL = """
+SELECT r.health_data_id, r.file_path FROM health_record r
+WHERE r.data_type = 'clinical_note'
+  AND NOT EXISTS (SELECT 1 FROM health_feature f WHERE f.health_data_id = r.health_data_id)
+"""
+
+PENDING_BY_FLAG_SQL = """
+SELECT health_data_id, file_path FROM health_record
+WHERE data_type = 'clinical_note' AND (processed_flag IS NULL OR processed_flag <> 'TRUE')
+"""
+
+CUSTOMER_RECORDS_SQL = """
+SELECT r.* FROM health_record r
+WHERE r.customer_id IN ('CUST', 'CUST_000000', 'CUST_000001', 'NO_SUCH_CUSTOMER')
+  AND r.customer_id IN (SELECT customer_id FROM patient)
+"""
+
+RECORD_COUNT_BY_CUSTOMER_SQL = """
+SELECT customer_id, count(*) AS n FROM health_record GROUP BY customer_id
+"""
+
+FEATURE_COUNT_BY_RECORD_SQL = """
+SELECT r.health_data_id, count(f.health_data_id) AS n
+FROM health_record r LEFT JOIN health_feature f ON f.health_data_id = r.health_data_id
+GROUP BY r.health_data_id
+"""
+
+RELATED_ROWS_SQL = """
+SELECT p.customer_id,
+       coalesce((SELECT list_sort(list_distinct(list(health_data_id))) FROM health_record r
+                 WHERE r.customer_id = p.customer_id), []) AS record_ids,
+       coalesce((SELECT list_sort(list_distinct(list(contract_id))) FROM insurance_contract c
+                 WHERE c.customer_id = p.customer_id), []) AS contract_ids,
+       coalesce((SELECT list_sort(list_distinct(list(account_member_id))) FROM account_member m
+                 WHERE m.customer_id = p.customer_id), []) AS member_ids
+FROM (SELECT DISTINCT customer_id FROM patient) p
+"""
+
+FOREIGN_KEY_ORPHANS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}' AS child_table, '{col}' AS fk_column, c.{col} AS value, count(*) AS n
+FROM {child} c WHERE c.{col} IS NOT NULL
+  AND c.{col} NOT IN (SELECT {schemas.TABLES[parent].key} FROM {parent} WHERE {schemas.TABLES[parent].key} IS NOT NULL)
+GROUP BY c.{col}"""
+    for child, col, parent, _ in schemas.FOREIGN_KEYS
+)

@@ -185,3 +185,131 @@ def cluster_balance(spark, tables_dir):
 
 def cluster_highlights(spark, tables_dir):
     return rp.cluster_highlights(cluster_disease_crosstab(spark, tables_dir), department_cluster_stats(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) stating what
+# the matrix and report jobs return; tests compare the jobs with it.
+_DECIMAL = "'[0-9]+[.]?[0-9]*'"
+
+FEATURE_MATRIX_SQL = f"""
+SELECT f.health_data_id,
+       max(CASE WHEN f.feature_name = 'age' AND regexp_full_match(f.feature_value, {_DECIMAL})
+                THEN CAST(f.feature_value AS DOUBLE) END) AS age,
+       max(CASE WHEN f.feature_name = 'risk_score' AND regexp_full_match(f.feature_value, {_DECIMAL})
+                THEN CAST(f.feature_value AS DOUBLE) END) AS risk_score,
+       CAST(max(CASE WHEN f.feature_name = 'gender' THEN
+                CASE WHEN lower(f.feature_value) = 'male' THEN 1
+                     WHEN lower(f.feature_value) = 'female' THEN 0 ELSE -1 END END) AS INTEGER) AS gender_encoded,
+       any_value(r.disease_category) AS disease_category
+FROM health_feature f JOIN health_record r ON r.health_data_id = f.health_data_id
+GROUP BY f.health_data_id
+"""
+
+DEPARTMENT_MATRIX_SQL = f"""
+SELECT f.health_data_id,
+       max(CASE WHEN f.feature_name = 'age' AND regexp_full_match(f.feature_value, {_DECIMAL})
+                THEN CAST(f.feature_value AS DOUBLE) END) AS age,
+       max(CASE WHEN f.feature_name = 'risk_score' AND regexp_full_match(f.feature_value, {_DECIMAL})
+                THEN CAST(f.feature_value AS DOUBLE) END) AS risk_score,
+       CAST(max(CASE WHEN f.feature_name = 'gender' THEN
+                CASE WHEN lower(f.feature_value) = 'male' THEN 1
+                     WHEN lower(f.feature_value) = 'female' THEN 0 ELSE -1 END END) AS INTEGER) AS gender_encoded,
+       max(CASE WHEN f.feature_name = 'medical_department' THEN f.feature_value END) AS medical_department,
+       any_value(r.disease_category) AS disease_category
+FROM health_feature f JOIN health_record r ON r.health_data_id = f.health_data_id
+WHERE f.feature_name IN ('age', 'risk_score', 'gender', 'medical_department')
+GROUP BY f.health_data_id
+HAVING count(CASE WHEN f.feature_name = 'medical_department' THEN 1 END) > 0
+"""
+
+ELIGIBLE_DEPARTMENTS_SQL = f"""
+SELECT medical_department, count(*) AS rows,
+       count(CASE WHEN age IS NOT NULL AND risk_score IS NOT NULL THEN 1 END) AS complete
+FROM ({DEPARTMENT_MATRIX_SQL}) m WHERE medical_department IS NOT NULL
+GROUP BY medical_department
+HAVING count(*) >= 4 AND count(CASE WHEN age IS NOT NULL AND risk_score IS NOT NULL THEN 1 END) >= 4
+"""
+
+DEPARTMENT_OVERVIEW_SQL = f"""
+SELECT medical_department, count(*) AS n, avg(age) AS avg_age, avg(risk_score) AS avg_risk
+FROM ({DEPARTMENT_MATRIX_SQL}) m WHERE age IS NOT NULL AND risk_score IS NOT NULL
+GROUP BY medical_department
+"""
+
+CLEAN_MATRIX_SQL = f"""
+SELECT health_data_id, age, risk_score, coalesce(gender_encoded, -1) AS gender_encoded,
+       coalesce(disease_category, 'Unknown') AS disease_category
+FROM ({FEATURE_MATRIX_SQL}) m WHERE age IS NOT NULL AND risk_score IS NOT NULL
+"""
+
+CATEGORY_CODES_SQL = f"""
+SELECT health_data_id, disease_category,
+       CAST(dense_rank() OVER (ORDER BY disease_category COLLATE "binary") - 1 AS INTEGER) AS department_encoded
+FROM ({CLEAN_MATRIX_SQL}) c
+"""
+
+STANDARDIZE_SQL = f"""
+WITH c AS (
+  SELECT health_data_id, age, risk_score, gender_encoded,
+         dense_rank() OVER (ORDER BY disease_category COLLATE "binary") - 1 AS department_encoded
+  FROM ({CLEAN_MATRIX_SQL}) m),
+s AS (SELECT avg(age) ma, stddev_pop(age) sa, avg(risk_score) mr, stddev_pop(risk_score) sr,
+             avg(gender_encoded) mg, stddev_pop(gender_encoded) sg,
+             avg(department_encoded) md, stddev_pop(department_encoded) sd FROM c)
+SELECT health_data_id,
+       CASE WHEN sa = 0 THEN 0.0 ELSE (age - ma) / sa END AS z_age,
+       CASE WHEN sr = 0 THEN 0.0 ELSE (risk_score - mr) / sr END AS z_risk,
+       CASE WHEN sg = 0 THEN 0.0 ELSE (gender_encoded - mg) / sg END AS z_gender,
+       CASE WHEN sd = 0 THEN 0.0 ELSE (department_encoded - md) / sd END AS z_department
+FROM c, s
+"""
+
+_LABELLED_SQL = f"""
+SELECT c.*, CAST(r.data_quality_score AS INTEGER) AS cluster
+FROM ({CLEAN_MATRIX_SQL}) c JOIN health_record r ON r.health_data_id = c.health_data_id
+WHERE r.annotation_status = 'CLUSTERED' AND r.data_quality_score IS NOT NULL
+"""
+
+CLUSTER_SIZES_SQL = f"SELECT cluster, count(*) AS n FROM ({_LABELLED_SQL}) l GROUP BY cluster"
+
+AGE_RISK_POINTS_SQL = f"""
+SELECT cluster, age, risk_score, count(*) AS n FROM ({_LABELLED_SQL}) l GROUP BY cluster, age, risk_score
+"""
+
+CLUSTER_PROFILE_SQL = f"""
+SELECT cluster, round_even(avg(age), 2) AS avg_age, round_even(stddev_samp(age), 2) AS std_age,
+       round_even(avg(risk_score), 2) AS avg_risk, round_even(stddev_samp(risk_score), 2) AS std_risk,
+       round_even(avg(gender_encoded), 2) AS avg_gender
+FROM ({_LABELLED_SQL}) l GROUP BY cluster
+"""
+
+_DEPARTMENT_LABELLED_SQL = f"""
+SELECT m.medical_department AS department, m.age, m.risk_score, CAST(r.data_quality_score AS INTEGER) AS cluster
+FROM ({DEPARTMENT_MATRIX_SQL}) m
+JOIN health_record r ON r.health_data_id = m.health_data_id
+WHERE m.age IS NOT NULL AND m.risk_score IS NOT NULL
+  AND m.medical_department IN (SELECT medical_department FROM ({ELIGIBLE_DEPARTMENTS_SQL}) e)
+  AND r.annotation_status = 'CLUSTERED' AND r.data_quality_score IS NOT NULL
+"""
+
+DEPARTMENT_CLUSTER_STATS_SQL = f"""
+SELECT department, cluster, count(*) AS count, avg(age) AS avg_age, avg(risk_score) AS avg_risk,
+       stddev_samp(age) AS std_age, stddev_samp(risk_score) AS std_risk
+FROM ({_DEPARTMENT_LABELLED_SQL}) d GROUP BY department, cluster
+"""
+
+DEPARTMENT_SUMMARY_SQL = f"""
+SELECT department, sum(count) AS n, round_even(avg(avg_risk), 2) AS avg_risk, round_even(avg(avg_age), 2) AS avg_age
+FROM ({DEPARTMENT_CLUSTER_STATS_SQL}) s GROUP BY department
+"""
+
+PATIENT_SYMPTOM_SUMMARY_SQL = """
+SELECT r.customer_id,
+       count(CASE WHEN f.feature_type = 'symptom' THEN 1 END) AS symptom_count,
+       avg(CASE WHEN f.feature_type = 'risk'
+                 AND regexp_full_match(f.feature_value, '\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*')
+                THEN CAST(trim(f.feature_value) AS DOUBLE) END) AS avg_risk_score,
+       max(f.created_timestamp) AS last_update
+FROM health_record r LEFT JOIN health_feature f ON f.health_data_id = r.health_data_id
+GROUP BY r.customer_id
+"""
