@@ -12,16 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinseg.session import cut_lineage
+
 FEATURES = ("age", "risk_score", "gender_encoded", "department_encoded")
 Z_NAMES = {"age": "z_age", "risk_score": "z_risk", "gender_encoded": "z_gender", "department_encoded": "z_department"}
-_ONE_GROUP = "_one_group"
-
-
-def _keys(df: DataFrame, by):
-    by = list(by or [])
-    if by:
-        return df, by
-    return df.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
 
 
 def clean_matrix(matrix: DataFrame) -> DataFrame:
@@ -39,34 +33,44 @@ def category_codes(clean: DataFrame, by=None) -> DataFrame:
 
     The ranking window runs over the distinct (group, category) pairs only.
     """
-    df, keys = _keys(clean, by)
-    distinct = df.select(*keys, "disease_category").distinct()
-    codes = distinct.withColumn(
-        "department_encoded",
-        (F.dense_rank().over(Window.partitionBy(*keys).orderBy("disease_category")) - 1).cast("int"),
-    )
-    out = df.join(codes, keys + ["disease_category"], "inner")
-    return out.drop(_ONE_GROUP) if not by else out
+    keys = list(by or [])
+    distinct = clean.select(*keys, "disease_category").distinct()
+    window = Window.partitionBy(*keys).orderBy("disease_category") if keys else Window.orderBy("disease_category")
+    codes = distinct.withColumn("department_encoded", (F.dense_rank().over(window) - 1).cast("int"))
+    return clean.join(codes, keys + ["disease_category"], "inner")
+
+
+def _z(x, mean, sd):
+    return F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise((x - mean) / sd)
 
 
 def standardize(coded: DataFrame, by=None, columns=FEATURES) -> DataFrame:
-    """Add z-scores of ``columns`` with the population deviation; a constant column gives 0."""
-    df, keys = _keys(coded, by)
-    stats = df.groupBy(*keys).agg(
-        *[F.avg(c).alias(f"_mean_{c}") for c in columns],
-        *[F.stddev_pop(c).alias(f"_sd_{c}") for c in columns],
-    )
-    out = df.join(stats, keys, "inner")
+    """Add z-scores of ``columns`` with the population deviation; a constant column gives 0.
+
+    Overall, the means and deviations are one row of scalars and enter the
+    plan as literals; per group, they are joined back on the group key.
+    """
+    keys = list(by or [])
+    aggs = [F.avg(c).alias(f"_mean_{c}") for c in columns] + [F.stddev_pop(c).alias(f"_sd_{c}") for c in columns]
+    if not keys:
+        stats = coded.agg(*aggs).first()
+        out = coded
+        for c in columns:
+            mean, sd = stats[f"_mean_{c}"], stats[f"_sd_{c}"]
+            out = out.withColumn(Z_NAMES.get(c, f"z_{c}"),
+                                 _z(F.col(c), F.lit(mean).cast("double"), F.lit(sd).cast("double")))
+        return out
+    out = coded.join(coded.groupBy(*keys).agg(*aggs), keys, "inner")
     for c in columns:
-        sd, mean = F.col(f"_sd_{c}"), F.col(f"_mean_{c}")
-        out = out.withColumn(
-            Z_NAMES.get(c, f"z_{c}"),
-            F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise((F.col(c) - mean) / sd),
-        )
-    out = out.drop(*[f"_mean_{c}" for c in columns], *[f"_sd_{c}" for c in columns])
-    return out.drop(_ONE_GROUP) if not by else out
+        out = out.withColumn(Z_NAMES.get(c, f"z_{c}"), _z(F.col(c), F.col(f"_mean_{c}"), F.col(f"_sd_{c}")))
+    return out.drop(*[f"_mean_{c}" for c in columns], *[f"_sd_{c}" for c in columns])
 
 
 def standardized_matrix(matrix: DataFrame, by=None) -> DataFrame:
-    """clean -> category codes -> z-scores, overall or inside each group of ``by``."""
-    return standardize(category_codes(clean_matrix(matrix), by), by)
+    """clean -> category codes -> z-scores, overall or inside each group of ``by``.
+
+    The cleaned matrix (one narrow row per record) is cut from its lineage once,
+    so the feature aggregation behind it runs a single time although codes,
+    statistics and rows all read it.
+    """
+    return standardize(category_codes(cut_lineage(clean_matrix(matrix)), by), by)
