@@ -102,10 +102,10 @@ def features_partitioned_write(spark: SparkSession, tables_dir: str, target: str
     probe = counts.orderBy("feature_type").first()
     if probe is not None:
         one = written.filter(F.col("feature_type") == probe["feature_type"])
-        files = one.inputFiles()
-        expected = f"feature_type={probe['feature_type']}"
-        if not files or any(expected not in f for f in files):
-            raise RuntimeError(f"filter on feature_type did not prune partitions: {files[:5]}")
+        plan = one._jdf.queryExecution().executedPlan().toString()
+        pruned = [line for line in plan.splitlines() if "PartitionFilters: [" in line and "feature_type" in line]
+        if not pruned or one.count() != probe["row_count"]:
+            raise RuntimeError("a filter on feature_type did not prune the written partitions:\n" + plan)
     return counts
 
 
