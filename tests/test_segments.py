@@ -165,3 +165,19 @@ def test_constraint_audit_checks(spark):
         "contract_id string, customer_id string, premium_amount double")
     got = {(r.rule, r.column_name, r.row_key, r.n) for r in mt.constraint_audit({"insurance_contract": contracts}).collect()}
     assert got == {("check", "premium_amount", "K1", 1), ("not_null", "customer_id", "K3", 2), ("pk", "contract_id", "K3", 2)}
+
+
+def test_segment_labels_are_fixed_points_on_real_tables(spark, sf):
+    from clinseg.operators import labels as lb
+    from clinseg.sources.tables import Tables
+
+    t = Tables(spark, sf)
+    overall = lb.segment_records(t.health_record, t.health_feature).collect()
+    assert {r.cluster for r in overall} == {0, 1, 2, 3}
+    _fixed_point(overall, lb.Z_COLUMNS)
+    per_dept = lb.segment_departments(t.health_record, t.health_feature).collect()
+    groups = _fixed_point(per_dept, lb.Z_COLUMNS, "medical_department")
+    for members in groups.values():
+        distinct = {tuple(r[f] for f in lb.Z_COLUMNS) for r in members}
+        if len(distinct) >= 4:
+            assert {r.cluster for r in members} == {0, 1, 2, 3}
