@@ -30,13 +30,15 @@ def signed_number(value: Column) -> Column:
 
 
 def round_half_even(value: Column, digits: int) -> Column:
-    """Round on the binary value with halves to even (NumPy's rule).
+    """Round with halves to even after scaling the binary value (NumPy's rule).
 
     ``round`` and ``bround`` work on the decimal expansion instead, which
-    differs for values such as 0.125 or 2.675.
+    differs for values such as 2.675.  The value is first snapped to 9
+    decimals, so that a mean that lies on a tie in decimal (0.4935) rounds the
+    same whatever order its sum was accumulated in.
     """
     scale = float(10 ** digits)
-    return F.rint(value * F.lit(scale)) / F.lit(scale)
+    return F.rint(F.round(value, 9) * F.lit(scale)) / F.lit(scale)
 
 
 def has_non_space(text: Column) -> Column:

@@ -35,8 +35,25 @@ BODY_STRUCT = T.StructType([T.StructField("status", T.StringType()), T.StructFie
 
 
 def compact(value) -> str:
-    """Compact JSON text of a decoded value (Unicode kept, floats in shortest round-trip form)."""
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    """Compact JSON text of a decoded value (Unicode kept, floats in shortest round-trip form).
+
+    A lone surrogate (from a '\\ud800' escape) cannot travel as UTF-8, so such a
+    value keeps its escapes instead.
+    """
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    try:
+        text.encode("utf-8")
+    except UnicodeEncodeError:
+        text = json.dumps(value, separators=(",", ":"), ensure_ascii=True)
+    return text
+
+
+def _utf8_safe(text: str) -> str:
+    try:
+        text.encode("utf-8")
+        return text
+    except UnicodeEncodeError:
+        return text.encode("utf-8", "replace").decode("utf-8")
 
 
 def _load(text):
@@ -58,7 +75,7 @@ def parse_response_text(text):
         return ("not_object",) + empty + ("{}",)
     fields = tuple(None if doc.get(k) is None else compact(doc[k]) for k in SCALAR_KEYS)
     symptoms = doc.get("symptoms")
-    sym = compact({k: compact(v) for k, v in symptoms.items()}) if isinstance(symptoms, dict) else None
+    sym = compact({_utf8_safe(k): compact(v) for k, v in symptoms.items()}) if isinstance(symptoms, dict) else None
     return ("ok",) + fields + (sym,)
 
 
@@ -80,7 +97,7 @@ def note_body_text(body):
         return ("null_text", None)
     if not isinstance(value, str):
         return ("text_not_string", None)
-    return ("ok", value)
+    return ("ok", _utf8_safe(value))
 
 
 @F.pandas_udf(RESPONSE_STRUCT)

@@ -81,7 +81,9 @@ def parse_note_filenames(spark: SparkSession, tables_dir: str, run_date=None) ->
 
 
 def catalog_records(spark: SparkSession, tables_dir: str, run_ts=None, run_date=None) -> DataFrame:
-    return ig.catalog_records(Tables(spark, tables_dir).note_files, run_ts or now_ts(), run_date)
+    return ig.catalog_records(Tables(spark, tables_dir).note_files, run_ts or now_ts(), run_date).select(
+        "health_data_id", "customer_id", "file_name", "file_path", "file_size_kb", "collection_date",
+        "source_id", "data_type", "file_format", "processed_flag", "ingestion_timestamp")
 
 
 def note_text_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,3 +187,23 @@ SELECT count(*) AS listed,
        count(*) FILTER (WHERE substring(md5(path), 1, 20) IN (SELECT health_data_id FROM health_record)) AS skipped
 FROM note_files WHERE suffix(path, '.json')
 """
+
+TAKE_FIRST_N_SQL = DEDUP_KEEP_FIRST_SQL
+
+PARSE_NOTE_FILENAMES_SQL = """
+WITH f AS (SELECT path, replace(regexp_extract(path, '[^/]*$'), '.json', '') AS file_name
+           FROM note_files WHERE suffix(path, '.json')),
+p AS (SELECT path, file_name,
+             CASE WHEN contains(file_name, '_note_') THEN split_part(file_name, '_note_', 1)
+                  ELSE split_part(file_name, '_', 1) END AS customer_id,
+             CASE WHEN contains(file_name, '_note_') THEN split_part(file_name, '_note_', 2)
+                  WHEN contains(file_name, '_') THEN regexp_extract(file_name, '[^_]*$')
+                  ELSE '' END AS date_text
+      FROM f)
+SELECT path, file_name, customer_id,
+       coalesce(CASE WHEN regexp_full_match(date_text, '[0-9]{8}') THEN CAST(try_strptime(date_text, '%Y%m%d') AS DATE) END,
+                CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                     THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END,
+                current_date) AS collection_date
+FROM p
+"""

@@ -58,8 +58,7 @@ def insert_new_features(spark: SparkSession, tables_dir: str, run_ts=None) -> Da
     rows = cut_lineage(rows)
     write_table(rejects, f"{work}/feature_rejects")
     catalog["health_feature"].append(rows)
-    return rows.select("feature_id", "health_data_id", "feature_type", "feature_name", "feature_value", "unit",
-                       "model_version")
+    return rows.select(*ex.FEATURE_COLUMNS)
 
 
 def readable_pending_notes(records: DataFrame, features: DataFrame, files: DataFrame, limit=None) -> DataFrame:

@@ -80,9 +80,12 @@ def foreign_key_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(out, new_work_dir(spark, "foreign_key_orphans") + "/orphans")
 
 
-def cascade_delete(spark: SparkSession, tables_dir: str,
-                   customer_ids=("CUST_000001", "CUST_000002", "CUST_000003", "CUST_000010", "CUST",
-                                 "NO_SUCH_CUSTOMER")) -> DataFrame:
+# Customers removed by the registered cascade_delete run: some with and some
+# without contracts, the catch-all customer, and an unknown id.
+DEFAULT_DELETE_IDS = ("CUST_000001", "CUST_000002", "CUST_000003", "CUST_000010", "CUST", "NO_SUCH_CUSTOMER")
+
+
+def cascade_delete(spark: SparkSession, tables_dir: str, customer_ids=DEFAULT_DELETE_IDS) -> DataFrame:
     """Delete customers with their cascading rows; write the surviving tables and the report."""
     t = Tables(spark, tables_dir)
     report, survivors = mt.cascade_delete(customer_ids, t.patient, t.health_record, t.health_feature,
@@ -192,3 +195,54 @@ FROM {child} c WHERE c.{col} IS NOT NULL
 GROUP BY c.{col}"""
     for child, col, parent, _ in schemas.FOREIGN_KEYS
 )
+
+
+def _constraint_audit_sql() -> str:
+    parts = []
+    for table in schemas.CORE_TABLES:
+        key = table.key
+        rules = [("not_null", c, f"{c} IS NULL") for c in table.not_null]
+        for col, dtype in table.columns:
+            limit = schemas.max_length(table, col) if dtype == schemas.S else None
+            if limit is not None:
+                rules.append(("length", col, f"length({col}) > {limit}"))
+        for col, low, high in table.checks:
+            conds = ([f"{col} < {low}"] if low is not None else []) + ([f"{col} > {high}"] if high is not None else [])
+            rules.append(("check", col, " OR ".join(conds)))
+        for rule, col, cond in rules:
+            parts.append(f"SELECT '{table.name}' AS table_name, '{rule}' AS rule, '{col}' AS column_name, "
+                         f"{key} AS row_key, count(*) AS n FROM {table.name} WHERE coalesce({cond}, false) "
+                         f"GROUP BY {key}")
+        parts.append(f"SELECT '{table.name}', 'pk', '{key}', NULL, count(*) FROM {table.name} "
+                     f"WHERE {key} IS NULL HAVING count(*) > 0")
+        parts.append(f"SELECT '{table.name}', 'pk', '{key}', {key}, count(*) FROM {table.name} "
+                     f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_AUDIT_SQL = _constraint_audit_sql()
+
+CASCADE_DELETE_SQL = f"""
+WITH target AS (SELECT DISTINCT customer_id FROM patient
+                WHERE customer_id IN ({", ".join("'" + i + "'" for i in DEFAULT_DELETE_IDS)})),
+blocked AS (SELECT customer_id FROM target WHERE customer_id IN (SELECT customer_id FROM insurance_contract)),
+doomed AS (SELECT customer_id FROM target WHERE customer_id NOT IN (SELECT customer_id FROM blocked)),
+gone AS (SELECT DISTINCT health_data_id FROM health_record WHERE customer_id IN (SELECT customer_id FROM doomed))
+SELECT DISTINCT * FROM (
+  SELECT 'patient' AS table_name, customer_id AS row_key, 'deleted' AS outcome FROM doomed
+  UNION ALL SELECT 'health_record', health_data_id, 'deleted' FROM gone
+  UNION ALL SELECT 'health_feature', feature_id, 'deleted' FROM health_feature
+            WHERE health_data_id IN (SELECT health_data_id FROM gone)
+  UNION ALL SELECT 'account_member', account_member_id, 'deleted' FROM account_member
+            WHERE customer_id IN (SELECT customer_id FROM doomed)
+  UNION ALL SELECT 'patient', customer_id, 'blocked' FROM blocked) t
+"""
+
+FEATURES_PARTITIONED_WRITE_SQL = """
+SELECT feature_type, count(*) AS row_count FROM health_feature GROUP BY feature_type
+"""
+
+CLUSTERED_WRITE_SQL = """
+SELECT 'health_record' AS table_name, count(*) AS row_count FROM health_record
+UNION ALL SELECT 'insurance_contract', count(*) FROM insurance_contract
+"""

@@ -276,10 +276,15 @@ AGE_RISK_POINTS_SQL = f"""
 SELECT cluster, age, risk_score, count(*) AS n FROM ({_LABELLED_SQL}) l GROUP BY cluster, age, risk_score
 """
 
+def _round(expr: str, digits: int) -> str:
+    scale = float(10 ** digits)
+    return f"(round_even(round(({expr}), 9) * {scale}, 0) / {scale})"
+
+
 CLUSTER_PROFILE_SQL = f"""
-SELECT cluster, round_even(avg(age), 2) AS avg_age, round_even(stddev_samp(age), 2) AS std_age,
-       round_even(avg(risk_score), 2) AS avg_risk, round_even(stddev_samp(risk_score), 2) AS std_risk,
-       round_even(avg(gender_encoded), 2) AS avg_gender
+SELECT cluster, {_round("avg(age)", 2)} AS avg_age, {_round("stddev_samp(age)", 2)} AS std_age,
+       {_round("avg(risk_score)", 2)} AS avg_risk, {_round("stddev_samp(risk_score)", 2)} AS std_risk,
+       {_round("avg(gender_encoded)", 2)} AS avg_gender
 FROM ({_LABELLED_SQL}) l GROUP BY cluster
 """
 
@@ -299,7 +304,7 @@ FROM ({_DEPARTMENT_LABELLED_SQL}) d GROUP BY department, cluster
 """
 
 DEPARTMENT_SUMMARY_SQL = f"""
-SELECT department, sum(count) AS n, round_even(avg(avg_risk), 2) AS avg_risk, round_even(avg(avg_age), 2) AS avg_age
+SELECT department, sum(count) AS n, {_round("avg(avg_risk)", 2)} AS avg_risk, {_round("avg(avg_age)", 2)} AS avg_age
 FROM ({DEPARTMENT_CLUSTER_STATS_SQL}) s GROUP BY department
 """
 
@@ -313,3 +318,123 @@ SELECT r.customer_id,
 FROM health_record r LEFT JOIN health_feature f ON f.health_data_id = r.health_data_id
 GROUP BY r.customer_id
 """
+
+
+def _histogram_sql(value: str) -> str:
+    return f"""
+WITH l AS ({_LABELLED_SQL}),
+b AS (SELECT cluster,
+             CASE WHEN min({value}) = max({value}) THEN min({value}) - 0.5 ELSE min({value}) END AS lo,
+             CASE WHEN min({value}) = max({value}) THEN max({value}) + 0.5 ELSE max({value}) END AS hi
+      FROM l GROUP BY cluster),
+w AS (SELECT cluster, lo, (hi - lo) / 20.0 AS w FROM b),
+c AS (SELECT l.cluster, least(CAST(floor((l.{value} - w.lo) / w.w) AS INTEGER) + 1, 20) AS bin, count(*) AS n
+      FROM l JOIN w ON l.cluster = w.cluster GROUP BY ALL),
+g AS (SELECT cluster, lo, w, CAST(unnest(range(1, 21)) AS INTEGER) AS bin FROM w)
+SELECT g.cluster, g.bin, g.lo + (g.bin - 1) * g.w AS bin_lo, g.lo + g.bin * g.w AS bin_hi, coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c ON c.cluster = g.cluster AND c.bin = g.bin
+"""
+
+
+RISK_HISTOGRAM_SQL = _histogram_sql("risk_score")
+AGE_HISTOGRAM_SQL = _histogram_sql("age")
+
+CLUSTER_DISEASE_CROSSTAB_SQL = f"""
+WITH l AS ({_LABELLED_SQL})
+SELECT cl.cluster, ca.disease_category,
+       (SELECT count(*) FROM l WHERE l.cluster = cl.cluster AND l.disease_category = ca.disease_category) AS n
+FROM (SELECT DISTINCT cluster FROM l) cl CROSS JOIN (SELECT DISTINCT disease_category FROM l) ca
+"""
+
+CLUSTER_BALANCE_SQL = f"""
+WITH s AS (
+  SELECT 'overall' AS scope, cluster, count(*) AS n FROM ({_LABELLED_SQL}) l GROUP BY cluster
+  UNION ALL
+  SELECT department AS scope, cluster, count AS n FROM ({DEPARTMENT_CLUSTER_STATS_SQL}) d)
+SELECT scope, cluster, n, n / sum(n) OVER (PARTITION BY scope) AS share,
+       max(n) OVER (PARTITION BY scope) / min(n) OVER (PARTITION BY scope) AS ratio
+FROM s
+"""
+
+CLUSTER_DISTRIBUTION_SHAPE_SQL = f"""
+WITH l AS ({_LABELLED_SQL}),
+m AS (SELECT cluster, avg(risk_score) AS mu FROM l GROUP BY cluster),
+k AS (SELECT l.cluster, l.age, l.risk_score, l.risk_score - m.mu AS d FROM l JOIN m ON l.cluster = m.cluster)
+SELECT cluster, min(risk_score) AS risk_min, max(risk_score) AS risk_max, max(risk_score) - min(risk_score) AS risk_range,
+       CASE WHEN avg(d * d) = 0 THEN NULL ELSE avg(d * d * d) / pow(avg(d * d), 1.5) END AS risk_skewness,
+       CASE WHEN avg(d * d) = 0 THEN NULL ELSE avg(d * d * d * d) / pow(avg(d * d), 2) - 3 END AS risk_kurtosis,
+       max(age) - min(age) AS age_range
+FROM k GROUP BY cluster
+"""
+
+AGE_RISK_SEGMENTS_SQL = f"""
+WITH l AS ({_LABELLED_SQL}),
+m AS (SELECT avg(age) AS ma, avg(risk_score) AS mr, count(*) AS n,
+             CASE WHEN var_pop(age) = 0 OR var_pop(risk_score) = 0 THEN NULL ELSE corr(age, risk_score) END AS r
+      FROM l),
+q AS (SELECT
+        count(*) FILTER (WHERE age >= ma AND risk_score >= mr) AS hh,
+        count(*) FILTER (WHERE age >= ma AND risk_score < mr) AS hl,
+        count(*) FILTER (WHERE age < ma AND risk_score >= mr) AS lh,
+        count(*) FILTER (WHERE age < ma AND risk_score < mr) AS ll,
+        count(*) FILTER (WHERE age < 20) AS b0,
+        count(*) FILTER (WHERE age >= 20 AND age < 40) AS b1,
+        count(*) FILTER (WHERE age >= 40 AND age < 60) AS b2,
+        count(*) FILTER (WHERE age >= 60) AS b3
+      FROM l, m)
+SELECT 'correlation' AS kind, 'age_risk' AS segment, n, r AS value FROM m
+UNION ALL SELECT 'quadrant', 'high_age_high_risk', hh, NULL FROM q
+UNION ALL SELECT 'quadrant', 'high_age_low_risk', hl, NULL FROM q
+UNION ALL SELECT 'quadrant', 'low_age_high_risk', lh, NULL FROM q
+UNION ALL SELECT 'quadrant', 'low_age_low_risk', ll, NULL FROM q
+UNION ALL SELECT 'age_band', 'under_20', b0, NULL FROM q
+UNION ALL SELECT 'age_band', '20_40', b1, NULL FROM q
+UNION ALL SELECT 'age_band', '40_60', b2, NULL FROM q
+UNION ALL SELECT 'age_band', '60_plus', b3, NULL FROM q
+"""
+
+CLUSTER_HIGHLIGHTS_SQL = f"""
+WITH x AS ({CLUSTER_DISEASE_CROSSTAB_SQL}), d AS ({DEPARTMENT_CLUSTER_STATS_SQL})
+SELECT 'dominant_category' AS kind, CAST(cluster AS VARCHAR) AS grp, disease_category AS value, n
+FROM (SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY n DESC, disease_category) AS rn FROM x) t WHERE rn = 1
+UNION ALL
+SELECT 'category_count', CAST(cluster AS VARCHAR), NULL, count(*) FILTER (WHERE n > 0) FROM x GROUP BY cluster
+UNION ALL
+SELECT 'highest_risk_pair', department, CAST(cluster AS VARCHAR), count
+FROM (SELECT *, row_number() OVER (ORDER BY avg_risk DESC, department, cluster) AS rn FROM d) t WHERE rn = 1
+UNION ALL
+SELECT 'lowest_risk_pair', department, CAST(cluster AS VARCHAR), count
+FROM (SELECT *, row_number() OVER (ORDER BY avg_risk ASC, department, cluster) AS rn FROM d) t WHERE rn = 1
+"""
+
+
+def _department_grid_sql(measure: str, name: str) -> str:
+    return f"""
+WITH d AS ({_DEPARTMENT_LABELLED_SQL})
+SELECT g.department, g.cluster,
+       (SELECT {measure} FROM d WHERE d.department = g.department AND d.cluster = g.cluster) AS {name}
+FROM (SELECT department, CAST(c AS INTEGER) AS cluster
+      FROM (SELECT DISTINCT department FROM d) x CROSS JOIN (SELECT unnest([0, 1, 2, 3]) AS c) y) g
+"""
+
+
+DEPARTMENT_CLUSTER_COUNTS_SQL = _department_grid_sql("nullif(count(*), 0)", "n")
+DEPARTMENT_RISK_PIVOT_SQL = _department_grid_sql(_round("avg(risk_score)", 3), "avg_risk")
+DEPARTMENT_AGE_PIVOT_SQL = _department_grid_sql(_round("avg(age)", 1), "avg_age")
+
+DEPARTMENT_RISK_BOXPLOT_SQL = f"""
+WITH d AS ({_DEPARTMENT_LABELLED_SQL}),
+q AS (SELECT department, cluster, quantile_cont(risk_score, 0.25) AS q1, quantile_cont(risk_score, 0.5) AS median,
+             quantile_cont(risk_score, 0.75) AS q3
+      FROM d GROUP BY department, cluster)
+SELECT q.department, q.cluster, q.q1, q.median, q.q3,
+       min(d.risk_score) FILTER (WHERE d.risk_score >= q.q1 - 1.5 * (q.q3 - q.q1)
+                                   AND d.risk_score <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_lo,
+       max(d.risk_score) FILTER (WHERE d.risk_score >= q.q1 - 1.5 * (q.q3 - q.q1)
+                                   AND d.risk_score <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_hi,
+       count(*) FILTER (WHERE d.risk_score < q.q1 - 1.5 * (q.q3 - q.q1)
+                           OR d.risk_score > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers,
+       count(*) AS n
+FROM d JOIN q ON d.department = q.department AND d.cluster = q.cluster
+GROUP BY q.department, q.cluster, q.q1, q.median, q.q3
+"""

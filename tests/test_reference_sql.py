@@ -39,6 +39,23 @@ CASES = {
     "department_cluster_stats": (segments.department_cluster_stats, segments.DEPARTMENT_CLUSTER_STATS_SQL),
     "department_summary": (segments.department_summary, segments.DEPARTMENT_SUMMARY_SQL),
     "patient_symptom_summary": (segments.patient_symptom_summary, segments.PATIENT_SYMPTOM_SUMMARY_SQL),
+    "take_first_n": (catalog.take_first_n, catalog.TAKE_FIRST_N_SQL),
+    "parse_note_filenames": (catalog.parse_note_filenames, catalog.PARSE_NOTE_FILENAMES_SQL),
+    "constraint_audit": (lookups.constraint_audit, lookups.CONSTRAINT_AUDIT_SQL),
+    "cascade_delete": (lookups.cascade_delete, lookups.CASCADE_DELETE_SQL),
+    "features_partitioned_write": (lookups.features_partitioned_write, lookups.FEATURES_PARTITIONED_WRITE_SQL),
+    "clustered_write": (lookups.clustered_write, lookups.CLUSTERED_WRITE_SQL),
+    "risk_histogram": (segments.risk_histogram, segments.RISK_HISTOGRAM_SQL),
+    "age_histogram": (segments.age_histogram, segments.AGE_HISTOGRAM_SQL),
+    "cluster_disease_crosstab": (segments.cluster_disease_crosstab, segments.CLUSTER_DISEASE_CROSSTAB_SQL),
+    "cluster_balance": (segments.cluster_balance, segments.CLUSTER_BALANCE_SQL),
+    "cluster_distribution_shape": (segments.cluster_distribution_shape, segments.CLUSTER_DISTRIBUTION_SHAPE_SQL),
+    "age_risk_segments": (segments.age_risk_segments, segments.AGE_RISK_SEGMENTS_SQL),
+    "cluster_highlights": (segments.cluster_highlights, segments.CLUSTER_HIGHLIGHTS_SQL),
+    "department_cluster_counts": (segments.department_cluster_counts, segments.DEPARTMENT_CLUSTER_COUNTS_SQL),
+    "department_risk_pivot": (segments.department_risk_pivot, segments.DEPARTMENT_RISK_PIVOT_SQL),
+    "department_age_pivot": (segments.department_age_pivot, segments.DEPARTMENT_AGE_PIVOT_SQL),
+    "department_risk_boxplot": (segments.department_risk_boxplot, segments.DEPARTMENT_RISK_BOXPLOT_SQL),
 }
 
 TABLES = ("note_corpus", "note_files", "patient", "data_source", "health_record", "health_feature",
