@@ -50,14 +50,17 @@ def json_scalar_text(js: Column) -> Column:
     """Text of a compact JSON value the way the extraction step stores it.
 
     Strings are unquoted and unescaped, ``true``/``false`` become ``True``/``False``,
-    numbers keep their shortest round-trip form, arrays and objects stay compact
-    JSON, and JSON ``null`` gives null.
+    numbers keep their shortest round-trip form (non-finite ones print as nan,
+    inf, -inf), arrays and objects stay compact JSON, and JSON ``null`` gives null.
     """
     return (
         F.when(js.isNull() | (js == "null"), F.lit(None).cast("string"))
         .when(js.startswith('"'), F.get_json_object(F.concat(F.lit('{"v":'), js, F.lit("}")), "$.v"))
         .when(js == "true", F.lit("True"))
         .when(js == "false", F.lit("False"))
+        .when(js == "NaN", F.lit("nan"))
+        .when(js == "Infinity", F.lit("inf"))
+        .when(js == "-Infinity", F.lit("-inf"))
         .otherwise(js)
     )
 
