@@ -4,7 +4,8 @@ Inputs are the *labelled sets*: cleaned matrix rows whose catalog record is
 marked CLUSTERED, with the label read from ``data_quality_score`` (see
 :func:`labelled_set`, :func:`department_labelled_set`).  Every report is a
 ``groupBy`` with partial aggregation; gap filling uses ``pivot`` over a fixed
-or distinct value list and ``unpivot`` back to long rows, never a cross join.
+value list (clusters 0..3) and ``unpivot`` back to long rows, or a grid exploded
+from a small collected label set - never a cross join.
 """
 
 from __future__ import annotations
@@ -103,17 +104,17 @@ def cluster_profile(labelled: DataFrame) -> DataFrame:
 def cluster_disease_crosstab(labelled: DataFrame) -> DataFrame:
     """Counts by cluster and disease category for every pair of present values, 0 when none.
 
-    Categories are pivoted by their rank among the distinct values (column names
-    would clash for values that differ only in case) and mapped back after.
+    The grid is the distinct categories (distributed) with the few cluster
+    labels exploded onto them, left-joined to the counts: no pivot columns and
+    no cross join, however many categories there are.
     """
-    codes = labelled.select("disease_category").distinct().withColumn(
-        "_code", (F.dense_rank().over(Window.orderBy("disease_category")) - 1).cast("int"))
-    n_codes = codes.count()
-    coded = labelled.select("cluster", "disease_category").join(codes, "disease_category", "inner")
-    wide = coded.groupBy("cluster").pivot("_code", list(range(n_codes))).count().fillna(0)
-    long = _long_from_pivot(wide, ["cluster"], list(range(n_codes)), "_code", "n")
-    return long.withColumn("_code", F.col("_code").cast("int")).join(codes, "_code", "inner").select(
-        "cluster", "disease_category", F.col("n").cast("bigint").alias("n"))
+    counts = labelled.groupBy("cluster", "disease_category").agg(F.count(F.lit(1)).alias("n"))
+    clusters = [r[0] for r in labelled.select("cluster").distinct().collect()]
+    grid = labelled.select("disease_category").distinct().withColumn(
+        "cluster", F.explode(F.array(*[F.lit(c).cast("int") for c in sorted(clusters)])
+                             if clusters else F.array().cast("array<int>")))
+    return grid.join(counts, ["cluster", "disease_category"], "left").select(
+        "cluster", "disease_category", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def department_cluster_stats(dept_labelled: DataFrame) -> DataFrame:
