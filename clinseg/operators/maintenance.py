@@ -36,14 +36,22 @@ def apply_defaults(partial: DataFrame, run_ts, table: schemas.Table = schemas.HE
 
 
 def new_by_key(candidates: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    """Candidate rows whose ``key`` is not stored yet (one row per key)."""
-    return candidates.dropDuplicates([key]).join(existing.select(key), key, "left_anti")
+    """Candidate rows whose ``key`` is not stored yet (one row per key).
+
+    A load is usually small next to the stored table, so the stored keys are
+    first narrowed to the candidates' keys with a semi-join (a broadcast probe
+    over one column, no shuffle of the stored table once the candidate side
+    is known to be small), and the anti-join then runs between two small sides.
+    """
+    fresh = candidates.dropDuplicates([key])
+    known = existing.select(key).join(fresh.select(key), key, "left_semi")
+    return fresh.join(known, key, "left_anti")
 
 
 def ensure_customers(listing: DataFrame, patients: DataFrame, run_date=None) -> DataFrame:
     """Placeholder patients (jane / doe) for parsed customer ids not yet in the patient table."""
-    ids = parse_note_filenames(note_file_listing(listing), run_date).select("customer_id").distinct()
-    fresh = ids.join(patients.select("customer_id"), "customer_id", "left_anti")
+    ids = parse_note_filenames(note_file_listing(listing), run_date).select("customer_id")
+    fresh = new_by_key(ids, patients.select("customer_id"), "customer_id")
     return conform(fresh.withColumn("first_name", F.lit("jane")).withColumn("last_name", F.lit("doe")),
                    schemas.PATIENT)
 
@@ -142,9 +150,14 @@ def constraint_audit(tables: dict) -> DataFrame:
             if high is not None:
                 cond = cond | (F.col(col) > high)
             checks.append(("check", col, F.coalesce(cond, F.lit(False))))
-        entries = [F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
-                            F.coalesce(cond, F.lit(False)).alias("hit")) for rule, col, cond in checks]
-        per_row = df.select(F.col(key).alias("row_key"), F.inline(F.array(*entries))).filter("hit")
+        hits = [F.coalesce(cond, F.lit(False)) for _, _, cond in checks]
+        entries = [F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), hit.alias("hit"))
+                   for (rule, col, _), hit in zip(checks, hits)]
+        # Only rows breaking some rule are expanded to one row per rule.
+        any_hit = hits[0]
+        for hit in hits[1:]:
+            any_hit = any_hit | hit
+        per_row = df.filter(any_hit).select(F.col(key).alias("row_key"), F.inline(F.array(*entries))).filter("hit")
         col_rules = per_row.groupBy("rule", "column_name", "row_key").agg(F.count(F.lit(1)).alias("n"))
         pk_null = df.filter(F.col(key).isNull()).groupBy().agg(F.count(F.lit(1)).alias("n")).filter("n > 0").select(
             F.lit("pk").alias("rule"), F.lit(key).alias("column_name"), F.lit(None).cast("string").alias("row_key"), "n")
