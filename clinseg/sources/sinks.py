@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
-    """Write ``df`` to ``path`` and return the table read back from storage."""
+    """Write ``df`` to ``path`` and return the table read back from storage.
+
+    A partitioned table is read back with the written schema, so partition
+    values keep their type (a text value '123' stays text).
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
+    reader = df.sparkSession.read
+    if partition_by:
+        reader = reader.schema(df.schema)
+    return reader.parquet(path).select(*df.columns)
 
-def append_table(df: DataFrame, path: str) -> DataFrame:
-    """Append ``df`` to the table at ``path`` in one commit; returns the appended rows."""
-    df.write.mode("append").parquet(path)
-    return df

@@ -132,3 +132,35 @@ def test_rule_extractor_answers_parse(spark, sf):
     from clinseg.operators import extraction as ex
     parsed = ex.parse_extraction(answers.withColumn("response_id", F.monotonically_increasing_id()))
     assert {r.status for r in parsed.collect()} == {"ok"}
+
+
+def test_partitioned_features_round_trip(spark, sf):
+    from clinseg.plans import lookups
+
+    target = os.path.join(tempfile.mkdtemp(prefix="clinseg-parts-"), "health_feature")
+    counts = {r.feature_type: r.row_count for r in lookups.features_partitioned_write(spark, sf, target).collect()}
+    source = Tables(spark, sf).health_feature
+    back = spark.read.schema(source.schema).parquet(target).select(*source.columns)
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+    assert counts == {r.feature_type: r["count"] for r in source.groupBy("feature_type").count().collect()}
+    assert {f"feature_type={t}" for t in counts} <= set(os.listdir(target))
+
+
+def test_clustered_layout_sorted_files(spark, sf):
+    import pyarrow.parquet as pq
+    from clinseg.plans import lookups
+
+    target = tempfile.mkdtemp(prefix="clinseg-layout-")
+    lookups.clustered_write(spark, sf, target, partitions=4)
+    folder = os.path.join(target, "health_record")
+    seen = {}
+    for name in sorted(os.listdir(folder)):
+        if not name.endswith(".parquet"):
+            continue
+        keys = pq.read_table(os.path.join(folder, name), columns=["customer_id"]).column(0).to_pylist()
+        present = [k for k in keys if k is not None]
+        assert present == sorted(present) and keys[:len(present)] == present
+        for k in set(present):
+            assert k not in seen, "one customer's rows span two files"
+            seen[k] = name
+    assert spark.read.parquet(folder).count() == Tables(spark, sf).health_record.count()
