@@ -18,10 +18,26 @@ def records_join_features(records: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def records_left_join_features(records: DataFrame, features: DataFrame) -> DataFrame:
-    """Every record, with its feature rows or one row of null feature columns."""
-    return records.select("health_data_id", "customer_id").join(
-        features.select("health_data_id", *FEATURE_JOIN_COLUMNS), "health_data_id", "left"
-    ).select("health_data_id", "customer_id", *FEATURE_JOIN_COLUMNS)
+    """Every record, with its feature rows or one row of null feature columns.
+
+    Written as the inner join plus the records without features, so the record
+    holding a large share of all feature rows sits on the side of the join that
+    adaptive execution can split; the records without features come from an
+    anti-join against the distinct feature keys.
+    """
+    matched = features.select("health_data_id", *FEATURE_JOIN_COLUMNS).join(
+        records.select("health_data_id", "customer_id"), "health_data_id", "inner")
+    bare = records.select("health_data_id", "customer_id").join(
+        feature_keys(features), "health_data_id", "left_anti")
+    for c in FEATURE_JOIN_COLUMNS:
+        bare = bare.withColumn(c, F.lit(None).cast("string"))
+    cols = ["health_data_id", "customer_id", *FEATURE_JOIN_COLUMNS]
+    return matched.select(*cols).unionByName(bare.select(*cols))
+
+
+def feature_keys(features: DataFrame) -> DataFrame:
+    """Distinct record ids that have feature rows (aggregated, so a hot record is one row)."""
+    return features.select("health_data_id").distinct()
 
 
 def records_by_date_range(records: DataFrame, start_date, end_date) -> DataFrame:
@@ -45,7 +61,7 @@ def records_by_key(records: DataFrame, features: DataFrame, column: str, values)
 def pending_notes(records: DataFrame, features: DataFrame, limit=None) -> DataFrame:
     """Clinical-note records with no feature row, optionally the ``limit`` lowest ids."""
     out = records.filter(F.col("data_type") == "clinical_note").select("health_data_id", "file_path").join(
-        features.select("health_data_id"), "health_data_id", "left_anti")
+        feature_keys(features), "health_data_id", "left_anti")
     return out.orderBy("health_data_id").limit(int(limit)) if limit else out
 
 
