@@ -7,5 +7,3 @@ and summarised as report tables.  Every step is a DataFrame -> DataFrame
 function; the jobs in :mod:`clinseg.plans` read a folder of Parquet tables and
 compose them.
 """
-
-__all__ = ["session"]

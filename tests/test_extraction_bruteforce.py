@@ -281,3 +281,51 @@ def test_pending_limit_takes_lowest_ids(spark, tables_dir):
     ids = sorted(_pending(tables_dir))[:25]
     got = [r.health_data_id for r in lookups.pending_notes(spark, tables_dir, limit=25).collect()]
     assert sorted(got) == ids
+
+
+def _rule_answer(text):
+    import re
+
+    from clinseg.operators.inference import DEPARTMENT_LEXICON
+
+    def first(pattern, flags=0):
+        m = re.search(pattern, text, flags)
+        return m.group(1) if m and m.group(1) != "" else None
+
+    age = first(r"\b([0-9]{1,3})[- ]year[- ]old\b", re.I)
+    sex = (first(r"\b(male|female|man|woman)\b", re.I) or "").lower()
+    gender = {"male": "Male", "man": "Male", "female": "Female", "woman": "Female"}.get(sex)
+    diagnosis = first(r"Assessment:\s*([^.]+)\.")
+    diagnosis = diagnosis.strip() if diagnosis and diagnosis.strip() else None
+    symptoms = {}
+    for name, rating in re.findall(r"reports ([a-z][a-z ]*?) \([^)]*\), rated ([0-9]+)/10", text, re.I):
+        symptoms[name.lower()] = int(rating) / 10.0
+    chief = (first(r"presenting with (?:worsening |chronic |mild |acute |severe )?([a-z][a-z ]*?) for", re.I) or "")
+    if chief and chief.lower() not in symptoms:
+        symptoms[chief.lower()] = None
+    department = None
+    for name, words in DEPARTMENT_LEXICON:
+        if re.search(words, (diagnosis or "").lower()):
+            department = name
+            break
+    return {"Age": age, "Gender": gender, "Height": first(r"\bheight\s+([0-9]+\s*(?:cm|in))", re.I),
+            "Weight": first(r"\bweight\s+([0-9]+\s*(?:kg|lbs?))", re.I), "symptoms": symptoms,
+            "diagnosis": diagnosis, "medical_department": department}
+
+
+def test_rule_extractor_matches_python_rules(spark, tables_dir):
+    answers = {r.health_data_id: json.loads(r.response)
+               for r in extraction.extract_features(spark, tables_dir, RUN_TS).collect()}
+    pending = _pending(tables_dir)
+    texts = _note_texts(tables_dir)
+    readable = {h: texts[p][1] for h, p in pending.items()
+                if p in texts and texts[p][0] == "ok" and not _blank(texts[p][1])}
+    assert set(answers) == set(readable)
+    for hid, text in readable.items():
+        want, got = _rule_answer(text), answers[hid]
+        for key, value in want.items():
+            assert got[key] == value, (hid, key, got[key], value)
+        age = float(want["Age"]) if want["Age"] is not None else 50.0
+        severities = [v for v in want["symptoms"].values() if v is not None]
+        risk = min(1.0, age / 200.0 + (max(severities) if severities else 0.0) / 2.0)
+        assert abs(got["risk_score"] - risk) <= 0.005 + 1e-9
