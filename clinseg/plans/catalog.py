@@ -207,3 +207,20 @@ SELECT path, file_name, customer_id,
                 current_date) AS collection_date
 FROM p
 """
+
+ENSURE_CUSTOMERS_SQL = f"""
+SELECT DISTINCT customer_id, 'jane' AS first_name, 'doe' AS last_name, CAST(NULL AS DATE) AS dob,
+       CAST(NULL AS VARCHAR) AS gender, CAST(NULL AS VARCHAR) AS email, CAST(NULL AS VARCHAR) AS phone,
+       CAST(NULL AS VARCHAR) AS status
+FROM ({PARSE_NOTE_FILENAMES_SQL}) p
+WHERE customer_id NOT IN (SELECT customer_id FROM patient WHERE customer_id IS NOT NULL)
+"""
+
+ENSURE_DATA_SOURCE_SQL = """
+SELECT 'SRC_002' AS source_id, 'Clinical Notes Source' AS source_name, CAST(NULL AS VARCHAR) AS source_type,
+       CAST(NULL AS VARCHAR) AS data_domain, CAST(NULL AS VARCHAR) AS storage_location,
+       CAST(NULL AS VARCHAR) AS format, CAST(NULL AS DOUBLE) AS size_gb, CAST(NULL AS INTEGER) AS record_count,
+       CAST(NULL AS DATE) AS collection_date, CAST(NULL AS VARCHAR) AS license_info,
+       CAST(NULL AS VARCHAR) AS description
+WHERE NOT EXISTS (SELECT 1 FROM data_source WHERE source_id = 'SRC_002')
+"""

@@ -438,3 +438,24 @@ SELECT q.department, q.cluster, q.q1, q.median, q.q3,
 FROM d JOIN q ON d.department = q.department AND d.cluster = q.cluster
 GROUP BY q.department, q.cluster, q.q1, q.median, q.q3
 """
+
+STANDARDIZE_BY_DEPARTMENT_SQL = f"""
+WITH c AS (
+  SELECT medical_department, health_data_id, age, risk_score, coalesce(gender_encoded, -1) AS gender_encoded,
+         coalesce(disease_category, 'Unknown') AS disease_category
+  FROM ({DEPARTMENT_MATRIX_SQL}) m
+  WHERE age IS NOT NULL AND risk_score IS NOT NULL
+    AND medical_department IN (SELECT medical_department FROM ({ELIGIBLE_DEPARTMENTS_SQL}) e)),
+d AS (SELECT *, dense_rank() OVER (PARTITION BY medical_department ORDER BY disease_category) - 1 AS department_encoded
+      FROM c),
+s AS (SELECT medical_department, avg(age) ma, stddev_pop(age) sa, avg(risk_score) mr, stddev_pop(risk_score) sr,
+             avg(gender_encoded) mg, stddev_pop(gender_encoded) sg, avg(department_encoded) md,
+             stddev_pop(department_encoded) sd
+      FROM d GROUP BY medical_department)
+SELECT d.medical_department, d.health_data_id, CAST(d.department_encoded AS INTEGER) AS department_encoded,
+       CASE WHEN sa = 0 THEN 0.0 ELSE (age - ma) / sa END AS z_age,
+       CASE WHEN sr = 0 THEN 0.0 ELSE (risk_score - mr) / sr END AS z_risk,
+       CASE WHEN sg = 0 THEN 0.0 ELSE (gender_encoded - mg) / sg END AS z_gender,
+       CASE WHEN sd = 0 THEN 0.0 ELSE (department_encoded - md) / sd END AS z_department
+FROM d JOIN s ON d.medical_department = s.medical_department
+"""

@@ -56,6 +56,9 @@ CASES = {
     "department_risk_pivot": (segments.department_risk_pivot, segments.DEPARTMENT_RISK_PIVOT_SQL),
     "department_age_pivot": (segments.department_age_pivot, segments.DEPARTMENT_AGE_PIVOT_SQL),
     "department_risk_boxplot": (segments.department_risk_boxplot, segments.DEPARTMENT_RISK_BOXPLOT_SQL),
+    "standardize_by_department": (segments.standardize_by_department, segments.STANDARDIZE_BY_DEPARTMENT_SQL),
+    "ensure_customers": (catalog.ensure_customers, catalog.ENSURE_CUSTOMERS_SQL),
+    "ensure_data_source": (catalog.ensure_data_source, catalog.ENSURE_DATA_SOURCE_SQL),
 }
 
 TABLES = ("note_corpus", "note_files", "patient", "data_source", "health_record", "health_feature",
