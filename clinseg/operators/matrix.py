@@ -64,6 +64,31 @@ def department_matrix(records: DataFrame, features: DataFrame) -> DataFrame:
     ).select("health_data_id", "age", "risk_score", "gender_encoded", "medical_department", "disease_category")
 
 
+def record_measures(records: DataFrame, features: DataFrame) -> DataFrame:
+    """Both matrices in one pass over the feature rows.
+
+    Age, risk and gender follow the same rules in both matrices, so one
+    per-record aggregation yields the feature matrix (every row) and the
+    department matrix (rows with ``dept_rows > 0``); a whole run reads the
+    feature table once.
+    """
+    name, value = F.col("feature_name"), F.col("feature_value")
+    per_record = features.groupBy("health_data_id").agg(
+        *_measures(name, value),
+        F.max(F.when(name == "medical_department", value)).alias("medical_department"),
+        F.count_if(name == "medical_department").alias("dept_rows"))
+    return per_record.join(records.select("health_data_id", "disease_category"), "health_data_id", "inner")
+
+
+def feature_matrix_of(measures: DataFrame) -> DataFrame:
+    return measures.select("health_data_id", "age", "risk_score", "gender_encoded", "disease_category")
+
+
+def department_matrix_of(measures: DataFrame) -> DataFrame:
+    return measures.filter(F.col("dept_rows") > 0).select(
+        "health_data_id", "age", "risk_score", "gender_encoded", "medical_department", "disease_category")
+
+
 def eligible_departments(dept_matrix: DataFrame, k: int = 4) -> DataFrame:
     """Departments with at least ``k`` rows and ``k`` rows holding both age and risk."""
     return (

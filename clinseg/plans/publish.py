@@ -79,14 +79,16 @@ def run_analytics(spark: SparkSession, tables_dir: str, prefix: str | None = Non
     """The whole run: overall segmentation with label write-back, per-department segmentation,
     all report tables and their publication.  Returns the publication manifest.
 
-    The wide matrix is built once and reused by both halves.
+    The feature table is aggregated once; both the overall and the department
+    matrices come from that one per-record table.
     """
     run_at = run_at or now_ts()
     t = Tables(spark, tables_dir)
     records, features = t.health_record, t.health_feature
     work = new_work_dir(spark, "run_analytics")
 
-    z = cut_lineage(lb.standardized_records(records, features))
+    measures = cut_lineage(mx.record_measures(records, features))
+    z = cut_lineage(pp.standardized_matrix(mx.feature_matrix_of(measures)))
     labels = write_table(kmeans(z, "health_data_id", lb.Z_COLUMNS).select("health_data_id", "cluster"),
                          f"{work}/labels")
     write_table(lb.assignments(labels, run_at), f"{work}/assignments")
@@ -94,7 +96,9 @@ def run_analytics(spark: SparkSession, tables_dir: str, prefix: str | None = Non
     labelled = cut_lineage(rp.labelled_set(z.select("health_data_id", "age", "risk_score", "gender_encoded",
                                                     "disease_category"), snapshot))
 
-    dept = cut_lineage(lb.segment_departments(records, features).select(
+    dz = lb.standardized_department_matrix(mx.department_matrix_of(measures))
+    dept_labels = kmeans(dz, "health_data_id", lb.Z_COLUMNS, by=["medical_department"])
+    dept = cut_lineage(dz.join(dept_labels.drop("medical_department"), "health_data_id", "inner").select(
         "health_data_id", F.col("medical_department").alias("department"), "age", "risk_score", "cluster"))
     write_table(lb.assignments(dept.withColumnRenamed("department", "medical_department"), run_at,
                                scope="department"), f"{work}/department_assignments")

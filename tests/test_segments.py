@@ -181,3 +181,15 @@ def test_segment_labels_are_fixed_points_on_real_tables(spark, sf):
         distinct = {tuple(r[f] for f in lb.Z_COLUMNS) for r in members}
         if len(distinct) >= 4:
             assert {r.cluster for r in members} == {0, 1, 2, 3}
+
+
+def test_one_pass_measures_equal_both_matrices(spark, sf):
+    from clinseg.sources.tables import Tables
+
+    t = Tables(spark, sf)
+    measures = mx.record_measures(t.health_record, t.health_feature)
+    for combined, separate in ((mx.feature_matrix_of(measures), mx.feature_matrix(t.health_record, t.health_feature)),
+                               (mx.department_matrix_of(measures),
+                                mx.department_matrix(t.health_record, t.health_feature))):
+        assert combined.columns == separate.columns
+        assert combined.exceptAll(separate).count() == 0 and separate.exceptAll(combined).count() == 0
