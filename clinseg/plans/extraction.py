@@ -126,3 +126,33 @@ def extract_note_features(spark: SparkSession, tables_dir: str, run_ts=None, lim
     rows = process_notes(notes, t.model_response, catalog, work, run_ts or now_ts())
     return rows.select("feature_id", "health_data_id", "feature_type", "feature_name", "feature_value", "unit",
                        "extraction_method", "model_version", "created_timestamp")
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them).  Only the
+# status of a response - null, not one JSON document, not an object - is stated
+# here; field values depend on Python's JSON reading and are tested in Python.
+_RESPONSE_STATUS_SQL = """
+SELECT response_id, health_data_id, model_version, requested_at,
+       CASE WHEN response IS NULL THEN 'call_failed'
+            WHEN NOT json_valid(response) THEN 'bad_json'
+            WHEN json_type(response) <> 'OBJECT' THEN 'not_object'
+            ELSE 'ok' END AS status
+FROM (SELECT DISTINCT * FROM model_response) r
+"""
+
+EXTRACTION_STATUS_COUNTS_SQL = f"""
+SELECT model_version, status, count(*) AS n, count(DISTINCT health_data_id) AS records
+FROM ({_RESPONSE_STATUS_SQL}) s GROUP BY model_version, status
+"""
+
+STUCK_NOTES_SQL = f"""
+WITH s AS ({_RESPONSE_STATUS_SQL}),
+pending AS (SELECT r.health_data_id FROM health_record r
+            WHERE r.data_type = 'clinical_note'
+              AND NOT EXISTS (SELECT 1 FROM health_feature f WHERE f.health_data_id = r.health_data_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY health_data_id ORDER BY requested_at DESC, response_id DESC) AS rn
+           FROM s WHERE health_data_id IN (SELECT health_data_id FROM pending))
+SELECT health_data_id, count(*) AS attempts, count(*) FILTER (WHERE status <> 'ok') AS failed,
+       max(CASE WHEN rn = 1 THEN status END) AS last_status, max(requested_at) AS last_at
+FROM ranked GROUP BY health_data_id
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from clinseg.plans import catalog, lookups, segments
+from clinseg.plans import catalog, extraction, lookups, segments
 
 CASES = {
     "corpus_scan": (catalog.corpus_scan, catalog.CORPUS_SCAN_SQL),
@@ -59,6 +59,8 @@ CASES = {
     "standardize_by_department": (segments.standardize_by_department, segments.STANDARDIZE_BY_DEPARTMENT_SQL),
     "ensure_customers": (catalog.ensure_customers, catalog.ENSURE_CUSTOMERS_SQL),
     "ensure_data_source": (catalog.ensure_data_source, catalog.ENSURE_DATA_SOURCE_SQL),
+    "extraction_status_counts": (extraction.extraction_status_counts, extraction.EXTRACTION_STATUS_COUNTS_SQL),
+    "stuck_notes": (extraction.stuck_notes, extraction.STUCK_NOTES_SQL),
 }
 
 TABLES = ("note_corpus", "note_files", "patient", "data_source", "health_record", "health_feature",
