@@ -80,10 +80,14 @@ def parse_note_filenames(spark: SparkSession, tables_dir: str, run_date=None) ->
         "path", "file_name", "customer_id", "collection_date")
 
 
+CATALOG_RECORD_COLUMNS = ("health_data_id", "customer_id", "file_name", "file_path", "file_size_kb",
+                          "collection_date", "source_id", "data_type", "file_format", "processed_flag",
+                          "ingestion_timestamp")
+
+
 def catalog_records(spark: SparkSession, tables_dir: str, run_ts=None, run_date=None) -> DataFrame:
     return ig.catalog_records(Tables(spark, tables_dir).note_files, run_ts or now_ts(), run_date).select(
-        "health_data_id", "customer_id", "file_name", "file_path", "file_size_kb", "collection_date",
-        "source_id", "data_type", "file_format", "processed_flag", "ingestion_timestamp")
+        *CATALOG_RECORD_COLUMNS)
 
 
 def note_text_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +152,7 @@ def insert_new_records(spark: SparkSession, tables_dir: str, run_ts=None, run_da
     """Append catalog rows whose id is new (parents ensured first); returns the appended rows."""
     catalog = _catalog(spark, tables_dir, "insert_new_records")
     done = catalog_listing(Tables(spark, tables_dir).note_files, catalog, run_ts or now_ts(), run_date)
-    return done["health_record"]
+    return done["health_record"].select(*CATALOG_RECORD_COLUMNS)
 
 
 def catalog_notes(spark: SparkSession, tables_dir: str, run_ts=None, run_date=None) -> DataFrame:
