@@ -70,17 +70,7 @@ def scalar_features(parsed: DataFrame, risk_type: str = "risk") -> DataFrame:
     Every field but risk is emitted when truthy (not null, "", numeric 0, false,
     [] or {}); risk is emitted whenever it is not null, so 0 is kept.
     """
-    entries = []
-    for col, ftype, fname, unit in SCALAR_VOCABULARY:
-        js = F.col(col)
-        emit = js.isNotNull() if col == "risk_score" else json_truthy(js)
-        entries.append(F.struct(
-            F.lit(ftype or risk_type).alias("feature_type"), F.lit(fname).alias("feature_name"),
-            json_scalar_text(js).alias("feature_value"), F.lit(unit).cast("string").alias("unit"),
-            emit.alias("_emit")))
-    rows = parsed.filter(F.col("status") == "ok").select(
-        "*", F.inline(F.filter(F.array(*entries), lambda e: e["_emit"])))
-    return rows.drop("_emit")
+    return parsed.filter(F.col("status") == "ok").select("*", F.inline(_scalar_entries(risk_type)))
 
 
 def symptom_features(parsed: DataFrame) -> DataFrame:
@@ -111,14 +101,44 @@ def chosen_responses(responses: DataFrame) -> DataFrame:
     return distinct_responses(responses).join(picked, ["health_data_id", "response_id"], "inner")
 
 
+def _scalar_entries(risk_type: str):
+    entries = []
+    for col, ftype, fname, unit in SCALAR_VOCABULARY:
+        js = F.col(col)
+        emit = js.isNotNull() if col == "risk_score" else json_truthy(js)
+        entries.append(F.struct(
+            F.lit(ftype or risk_type).alias("feature_type"), F.lit(fname).alias("feature_name"),
+            json_scalar_text(js).alias("feature_value"), F.lit(unit).cast("string").alias("unit"),
+            emit.alias("_emit")))
+    return F.transform(F.filter(F.array(*entries), lambda e: e["_emit"]), lambda e: F.struct(
+        e["feature_type"].alias("feature_type"), e["feature_name"].alias("feature_name"),
+        e["feature_value"].alias("feature_value"), e["unit"].alias("unit")))
+
+
+def _symptom_entries():
+    entries = F.coalesce(F.map_entries("symptoms"),
+                         F.array().cast("array<struct<key:string,value:string>>"))
+    return F.transform(entries, lambda e: F.struct(
+        F.lit("symptom").alias("feature_type"),
+        F.replace(F.lower(e["key"]), F.lit(" "), F.lit("_")).alias("feature_name"),
+        F.when(e["value"] == "null", F.lit("None")).otherwise(json_scalar_text(e["value"])).alias("feature_value"),
+        F.lit("severity_score").alias("unit")))
+
+
 def feature_rows_from_parsed(parsed: DataFrame, run_ts, extraction_method: str = "llm",
                              risk_type: str = "risk") -> DataFrame:
-    """Scalar and symptom rows of parsed ok responses, with content-hashed ids, one row per id."""
-    cols = ["health_data_id", "model_version", "feature_type", "feature_name", "feature_value", "unit"]
-    rows = scalar_features(parsed, risk_type).select(*cols).unionByName(symptom_features(parsed).select(*cols))
+    """Scalar and symptom rows of parsed ok responses, with content-hashed ids.
+
+    ``parsed`` holds one response per record (its chosen one), so rows with
+    equal ids can only come from the same response: they are removed with
+    ``array_distinct`` on that response's entries before a single explode, with
+    no shuffle and one evaluation of the parse.
+    """
+    ok = parsed.filter(F.col("status") == "ok")
+    entries = F.array_distinct(F.concat(_scalar_entries(risk_type), _symptom_entries()))
+    rows = ok.select("health_data_id", "model_version", F.inline(entries))
     rows = rows.withColumn("feature_id", hashed_id(
         F.col("health_data_id"), F.col("feature_type"), F.col("feature_name"), F.col("feature_value")))
-    rows = rows.dropDuplicates(["feature_id"])
     return rows.select(
         "feature_id", "health_data_id", "feature_type", "feature_name", "feature_value", "unit",
         F.lit(extraction_method).alias("extraction_method"),
