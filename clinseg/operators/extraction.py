@@ -160,35 +160,32 @@ def extraction_contract_check(parsed: DataFrame) -> DataFrame:
     risk_range / risk_type: risk outside [0, 1], or not a number.
     severity_range / severity_type: a symptom severity outside [0, 1], or not a number.
     department: a department that is not exactly one of the 12.
+    All checks of a response are built as one array and exploded once.
     """
-    ok = parsed.filter(F.col("status") == "ok")
+    def check(rule, field, value):
+        return F.struct(rule.alias("rule"), field.alias("field"), value.alias("value"))
+
     risk = F.col("risk_score")
-    is_num = risk.rlike(JSON_NUMBER)
-    risk_rows = ok.filter(risk.isNotNull()).select(
-        "response_id", "health_data_id",
-        F.when(is_num & ~risk.try_cast("double").between(0.0, 1.0), F.lit("risk_range"))
-        .when(~is_num, F.lit("risk_type")).alias("rule"),
-        F.lit("risk_score").alias("field"), risk.alias("value"),
-    )
-    sym = ok.filter(F.col("symptoms").isNotNull()).select(
-        "response_id", "health_data_id", F.explode("symptoms").alias("field", "value"))
-    v = F.col("value")
-    sym_num = v.rlike(JSON_NUMBER)
-    sym_rows = sym.select(
-        "response_id", "health_data_id",
-        F.when(v == "null", F.lit(None))
-        .when(sym_num & ~v.try_cast("double").between(0.0, 1.0), F.lit("severity_range"))
-        .when(~sym_num, F.lit("severity_type")).alias("rule"),
-        "field", "value",
-    )
+    risk_num = risk.rlike(JSON_NUMBER)
+    risk_rule = F.when(risk.isNull(), F.lit(None)).when(
+        risk_num & ~risk.try_cast("double").between(0.0, 1.0), F.lit("risk_range")).when(
+        ~risk_num, F.lit("risk_type"))
     dept = F.col("medical_department")
     dept_text = F.when(dept.startswith('"'), json_scalar_text(dept))
-    dept_rows = ok.filter(dept.isNotNull()).select(
-        "response_id", "health_data_id",
-        F.when(dept_text.isNull() | ~dept_text.isin(*DEPARTMENTS), F.lit("department")).alias("rule"),
-        F.lit("medical_department").alias("field"), dept.alias("value"),
-    )
-    return risk_rows.unionByName(sym_rows).unionByName(dept_rows).filter(F.col("rule").isNotNull())
+    dept_rule = F.when(dept.isNotNull() & (dept_text.isNull() | ~dept_text.isin(*DEPARTMENTS)), F.lit("department"))
+    symptoms = F.coalesce(F.map_entries("symptoms"), F.array().cast("array<struct<key:string,value:string>>"))
+
+    def severity(e):
+        v = e["value"]
+        num = v.rlike(JSON_NUMBER)
+        rule = F.when(v == "null", F.lit(None)).when(
+            num & ~v.try_cast("double").between(0.0, 1.0), F.lit("severity_range")).when(~num, F.lit("severity_type"))
+        return check(rule, e["key"], v)
+
+    checks = F.concat(F.array(check(risk_rule, F.lit("risk_score"), risk)), F.transform(symptoms, severity),
+                      F.array(check(dept_rule, F.lit("medical_department"), dept)))
+    found = F.filter(checks, lambda c: c["rule"].isNotNull())
+    return parsed.filter(F.col("status") == "ok").select("response_id", "health_data_id", F.inline(found))
 
 
 def extraction_status_counts(parsed: DataFrame) -> DataFrame:

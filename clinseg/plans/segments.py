@@ -14,7 +14,7 @@ from clinseg.operators import labels as lb
 from clinseg.operators import matrix as mx
 from clinseg.operators import preprocess as pp
 from clinseg.operators import reports as rp
-from clinseg.session import new_work_dir, now_ts
+from clinseg.session import cut_lineage, new_work_dir, now_ts
 from clinseg.sources.sinks import write_table
 from clinseg.sources.tables import Tables
 
@@ -113,14 +113,17 @@ def segment_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reports over the labels stored in the catalog.
 
 def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled set, cut from its lineage: reports read it several times (bounds, bins, grid),
+    and each read would otherwise aggregate the feature table again."""
     records, features = _rf(spark, tables_dir)
-    return rp.labelled_set(pp.clean_matrix(mx.feature_matrix(records, features)), records)
+    return cut_lineage(rp.labelled_set(pp.clean_matrix(mx.feature_matrix(records, features)), records))
 
 
 def department_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The department labelled set, cut from its lineage for the same reason."""
     records, features = _rf(spark, tables_dir)
     dm = mx.department_matrix(records, features)
-    return rp.department_labelled_set(dm, mx.eligible_departments(dm), records)
+    return cut_lineage(rp.department_labelled_set(dm, mx.eligible_departments(dm), records))
 
 
 def cluster_sizes(spark, tables_dir):
