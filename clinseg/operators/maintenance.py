@@ -128,8 +128,10 @@ def constraint_audit(tables: dict) -> DataFrame:
     """Primary-key, NOT NULL, length and CHECK violations of each given table.
 
     ``tables`` maps a table name of :mod:`clinseg.schemas` to its DataFrame.
-    One row per (table_name, rule, column_name, row_key) with the violating row count.
-    Each table is read in one pass for the column rules, plus one grouping on its key.
+    One row per (table_name, rule, column_name, row_key) with the violating
+    row count.  Each table is read once: one ``groupBy`` on its key counts the
+    rows and the rows breaking each rule (partial aggregation), and only the
+    non-zero counts are expanded.
     """
     out = None
     for name, df in tables.items():
@@ -149,22 +151,18 @@ def constraint_audit(tables: dict) -> DataFrame:
                 cond = cond | (F.col(col) < low)
             if high is not None:
                 cond = cond | (F.col(col) > high)
-            checks.append(("check", col, F.coalesce(cond, F.lit(False))))
-        hits = [F.coalesce(cond, F.lit(False)) for _, _, cond in checks]
-        entries = [F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), hit.alias("hit"))
-                   for (rule, col, _), hit in zip(checks, hits)]
-        # Only rows breaking some rule are expanded to one row per rule.
-        any_hit = hits[0]
-        for hit in hits[1:]:
-            any_hit = any_hit | hit
-        per_row = df.filter(any_hit).select(F.col(key).alias("row_key"), F.inline(F.array(*entries))).filter("hit")
-        col_rules = per_row.groupBy("rule", "column_name", "row_key").agg(F.count(F.lit(1)).alias("n"))
-        pk_null = df.filter(F.col(key).isNull()).groupBy().agg(F.count(F.lit(1)).alias("n")).filter("n > 0").select(
-            F.lit("pk").alias("rule"), F.lit(key).alias("column_name"), F.lit(None).cast("string").alias("row_key"), "n")
-        pk_dup = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
-            F.lit("pk").alias("rule"), F.lit(key).alias("column_name"), F.col(key).alias("row_key"), "n")
-        part = col_rules.unionByName(pk_null).unionByName(pk_dup).select(
-            F.lit(name).alias("table_name"), "rule", "column_name", "row_key", "n")
+            checks.append(("check", col, cond))
+        counts = df.groupBy(F.col(key).alias("row_key")).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_c{i}") for i, (_, _, cond) in enumerate(checks)])
+        rows = F.col("_rows")
+        pk = F.when(F.col("row_key").isNull() | (rows > 1), rows).otherwise(F.lit(0))
+        entries = [F.struct(F.lit("pk").alias("rule"), F.lit(key).alias("column_name"), pk.alias("n"))] + [
+            F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"_c{i}").alias("n"))
+            for i, (rule, col, _) in enumerate(checks)]
+        part = counts.select("row_key", F.inline(F.filter(F.array(*entries), lambda e: e["n"] > 0))).select(
+            F.lit(name).alias("table_name"), "rule", "column_name", F.col("row_key").cast("string").alias("row_key"),
+            F.col("n").cast("bigint").alias("n"))
         out = part if out is None else out.unionByName(part)
     return out
 

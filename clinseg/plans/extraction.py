@@ -53,7 +53,7 @@ def insert_new_features(spark: SparkSession, tables_dir: str, run_ts=None) -> Da
     """Append new feature rows of the chosen responses, rejecting over-long records whole."""
     work = new_work_dir(spark, "insert_new_features")
     catalog = appendable_catalog(spark, tables_dir, work, ["health_feature"])
-    candidates = ex.feature_rows(Tables(spark, tables_dir).model_response, run_ts or now_ts())
+    candidates = cut_lineage(ex.feature_rows(Tables(spark, tables_dir).model_response, run_ts or now_ts()))
     rows, rejects = mt.insert_new_features(candidates, catalog["health_feature"].read())
     rows = cut_lineage(rows)
     write_table(rejects, f"{work}/feature_rejects")
