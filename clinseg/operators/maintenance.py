@@ -168,15 +168,30 @@ def constraint_audit(tables: dict) -> DataFrame:
 
 
 def foreign_key_orphans(tables: dict, keys=schemas.FOREIGN_KEYS) -> DataFrame:
-    """Child rows whose non-null foreign key has no parent, counted per value."""
-    out = None
+    """Child rows whose non-null foreign key has no parent, counted per value.
+
+    Each child table is scanned once, emitting (child, column, parent, value)
+    for all its keys; the edges are counted per value first (partial
+    aggregation, so a hot value is one row per map task) and meet the union of
+    all parent keys in a single anti-join.
+    """
+    by_child = {}
     for child, col, parent, _ in keys:
-        if child not in tables or parent not in tables:
-            continue
+        if child in tables and parent in tables:
+            by_child.setdefault(child, []).append((col, parent))
+    edges = None
+    for child, fks in by_child.items():
+        entries = F.array(*[F.struct(F.lit(col).alias("fk_column"), F.lit(parent).alias("parent"),
+                                     F.col(col).cast("string").alias("value")) for col, parent in fks])
+        part = tables[child].select(F.inline(entries)).filter(F.col("value").isNotNull()).groupBy(
+            "fk_column", "parent", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("child_table", F.lit(child))
+        edges = part if edges is None else edges.unionByName(part)
+    if edges is None:
+        return None
+    parents = None
+    for parent in sorted({p for fks in by_child.values() for _, p in fks}):
         pkey = schemas.TABLES[parent].key
-        parents = tables[parent].select(F.col(pkey).alias(col)).distinct()
-        orphans = tables[child].filter(F.col(col).isNotNull()).join(parents, col, "left_anti")
-        part = orphans.groupBy(col).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(child).alias("child_table"), F.lit(col).alias("fk_column"), F.col(col).alias("value"), "n")
-        out = part if out is None else out.unionByName(part)
-    return out
+        part = tables[parent].select(F.lit(parent).alias("parent"), F.col(pkey).cast("string").alias("value"))
+        parents = part if parents is None else parents.unionByName(part)
+    orphans = edges.join(parents.filter(F.col("value").isNotNull()).distinct(), ["parent", "value"], "left_anti")
+    return orphans.select("child_table", "fk_column", "value", "n")
