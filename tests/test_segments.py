@@ -193,3 +193,16 @@ def test_one_pass_measures_equal_both_matrices(spark, sf):
                                 mx.department_matrix(t.health_record, t.health_feature))):
         assert combined.columns == separate.columns
         assert combined.exceptAll(separate).count() == 0 and separate.exceptAll(combined).count() == 0
+
+
+def test_warm_start_sample_is_bounded(spark):
+    sizes = {"a": 3, "b": 10, "c": 101, "d": 20000}
+    rows = [(g, f"{g}{i}", 1, float(i)) for g, n in sizes.items() for i in range(n)]
+    points = spark.createDataFrame(rows, f"{km._G} string, {km._VID} string, {km._W} long, x double")
+    drawn = {r[0]: r[1] for r in km.warm_sample(points, sizes, 5000, 42).groupBy(km._G).count().collect()}
+    for g, n in sizes.items():
+        limit = min(5000, n // 2)
+        assert drawn.get(g, 0) <= limit
+        assert drawn.get(g, 0) >= 0.8 * limit
+    again = {r[0]: r[1] for r in km.warm_sample(points, sizes, 5000, 42).groupBy(km._G).count().collect()}
+    assert again == drawn
