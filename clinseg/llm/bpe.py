@@ -11,16 +11,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinseg.sources.tables import read_table
 
-#: Texts whose distinct words are encoded together, in characters.  More share more prefixes and take more memory.
-BLOCK_CHARS = 4_000_000
+#: Texts whose distinct words are encoded together, in bytes.  More share more prefixes and take more memory.
+BLOCK_CHARS = 3_000_000
 #: Token pairs, and encoded words, that a Python worker remembers; it forgets them when there are more.
-MEMORY = 400_000
+MEMORY = 300_000
 
 WORD_END = "</w>"
 
@@ -49,11 +50,12 @@ class WordEndBpe:
         self._ranks = {tuple(x if isinstance(x, list) else x.split(" ")): i for i, x in enumerate(model["merges"])}
         self._longest = max(len(x.removesuffix(WORD_END)) for x in self._ids)
         self._letters = byte_letters()
-        self._pairs: dict[tuple[str, str], bool] = {}
-        self._encoded: dict[str, tuple[int, ...]] = {}
+        self._pairs: dict[int, bool] = {}
+        self._encoded: dict[str, bytes] = {}  # ids as 32-bit numbers
         self.tokens = [""] * (1 + max(*self._ids.values(), *self._special.values(), -1))
         for token, i in chain(self._ids.items(), self._special.items()):
             self.tokens[i] = token
+        self._sizes = [*(len(x.removesuffix(WORD_END)) for x in self.tokens), 0]  # the last one is for no token
 
     def words(self, text: str) -> list[str]:
         """The text's words in lower case, with special tokens as they are."""
@@ -68,32 +70,37 @@ class WordEndBpe:
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Textbook merging: join the pair of the lowest rank, the first of equals, until none is left."""
+        rank, none = self._ranks.get, len(self._ranks)
         while len(symbols) > 1:
-            rank, at = min((self._ranks.get(pair, len(self._ranks)), i) for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)))
-            if rank == len(self._ranks):
+            ranks = [rank(pair, none) for pair in zip(symbols, symbols[1:], strict=False)]
+            lowest = min(ranks)
+            if lowest == none:
                 break
+            at = ranks.index(lowest)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """If the encoding of both tokens' letters is these two tokens.  An encoding is one in which all neighbours do."""
-        known = self._pairs.get((left, right))
+        known = self._pairs.get(left << 32 | right)
         if known is None:
             if len(self._pairs) >= MEMORY:
                 self._pairs.clear()
-            ends = right.endswith(WORD_END)
-            symbols = [*left, *right.removesuffix(WORD_END)]
-            if ends:
+            tokens = [self.tokens[left], self.tokens[right]]
+            symbols = [*tokens[0], *tokens[1].removesuffix(WORD_END)]
+            if tokens[1].endswith(WORD_END):
                 symbols[-1] += WORD_END
-            known = self._pairs[left, right] = self._merged(symbols) == [left, right]
+            known = self._pairs[left << 32 | right] = self._merged(symbols) == tokens
         return known
 
-    def _last_token(self, spelled: str, end: int, suffix: str, last: list[str]) -> str:
+    def _last_token(self, spelled: str, end: int, suffix: str, last: list[int]) -> int:
         """The last token of the encoding of ``spelled[:end]``; ``last`` has those of all shorter beginnings."""
-        ids = self._ids
-        for start in range(max(0, end - self._longest), end):
-            token = spelled[start:end] + suffix
-            if token in ids and (not start or self._stay_apart(last[start], token)):
+        ids, pairs = self._ids, self._pairs
+        # Only one token fits, so that the order is free: most often one more letter makes the last token longer.
+        begun = end - 1 - self._sizes[last[end - 1]]
+        for start in chain((begun,), range(end - 1, max(-1, end - 1 - self._longest), -1)):
+            token = ids.get(spelled[start:end] + suffix)
+            if token is not None and (not start or pairs.get(last[start] << 32 | token) or self._stay_apart(last[start], token)):
                 return token
         raise ValueError(f"no token for {spelled[end - 1]!r}")
 
@@ -109,7 +116,7 @@ class WordEndBpe:
         letters = [self._letters[b] for b in range(256)]
         table = {b: x for b, x in enumerate(letters)}
         spelled_as = {x.encode("utf-8", "surrogatepass").decode("latin-1").translate(table): x for x in words if x not in found}
-        before, last = "", [""]
+        before, last = "", [-1]
         for spelled in sorted(spelled_as):
             shared, most = 0, min(len(last) - 1, len(spelled) - 1)
             while shared < most and spelled[shared] == before[shared]:
@@ -118,10 +125,10 @@ class WordEndBpe:
             for end in range(shared + 1, len(spelled)):
                 last.append(self._last_token(spelled, end, "", last))
             token = self._last_token(spelled, len(spelled), WORD_END, last)
-            encoded, at = [self._ids[token]], len(spelled) - len(token) + len(WORD_END)
+            encoded, at = [token], len(spelled) - self._sizes[token]
             while at:
-                encoded.append(self._ids[last[at]])
-                at -= len(last[at])
+                encoded.append(last[at])
+                at -= self._sizes[last[at]]
             found[spelled_as[spelled]] = tuple(reversed(encoded))
             before = spelled
         return found
@@ -132,8 +139,8 @@ class WordEndBpe:
         if len(self._encoded) + len(words) > MEMORY:
             self._encoded.clear()
         encoded = self._encoded
-        encoded.update(self.encode_words(words.difference(encoded)))
-        return [np.fromiter(chain.from_iterable(map(encoded.__getitem__, x)), np.int32) for x in split]
+        encoded.update((word, np.array(ids, np.int32).tobytes()) for word, ids in self.encode_words(words.difference(encoded)).items())
+        return [np.frombuffer(b"".join(map(encoded.__getitem__, x)), np.int32) for x in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens with a space between, as a tokenizer file without a decoder asks."""
@@ -164,25 +171,29 @@ def tokenizer_file(path: str | None = None) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_json: str, with_text: bool = False) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs`` (``doc_id, text``; others are ignored).
 
-    Null and empty texts give an empty list.  Special tokens that a text spells out are encoded as such; none
-    are added.  The vocabulary, a few megabytes, is sent to every executor once.
+    ``with_text`` adds the ``text`` that the ids decode to, which saves a way through ``decode``.  Null and empty texts
+    give an empty list.  Special tokens that a text spells out are encoded as such; none are added.  The vocabulary, a
+    few megabytes, is sent to every executor once.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    names = ["doc_id", "ids", "text"][: 2 + with_text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(shared.value)
         for batch in batches:
             texts = batch.column("text")
-            for start, end in _blocks((len(x.as_buffer()) if x.is_valid else 0 for x in texts), BLOCK_CHARS):
+            for start, end in _blocks(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), BLOCK_CHARS):
                 ids = bpe.encode(texts[start:end].to_pylist())
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[start:end], lists], ["doc_id", "ids"])
+                columns = [batch.column("doc_id")[start:end], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))]
+                if with_text:
+                    columns.append(pa.array([bpe.decode(x.tolist()) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * with_text)
 
 
 def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -203,7 +214,7 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
     vocabulary = tokenizer_file(tokenizer_path)
-    return decode(encode(read_table(spark, tables_dir, "documents"), vocabulary), vocabulary).select(
+    return encode(read_table(spark, tables_dir, "documents"), vocabulary, with_text=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
