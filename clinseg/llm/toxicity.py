@@ -45,7 +45,7 @@ class OrdinalModel:
         """Log counts of the weighted features in the whole text."""
         found: Counter = Counter()
         known = self._words
-        if len(known) > 300_000:
+        if len(known) > 100_000:
             known.clear()
         for word, count in Counter(_WORD.findall((text or "").lower())).items():
             mine = known.get(word)
@@ -100,9 +100,9 @@ def fit(texts: Sequence[str], toxic: Sequence[int]) -> OrdinalModel:
     marks = np.asarray(toxic, dtype=bool)
     if marks.all() or not marks.any():
         return OrdinalModel()
-    shown = [{x for word in set(_WORD.findall(text.lower())) for x in word_features(word)} for text in texts]
     of_toxic, of_all = Counter(), Counter()
-    for found, mark in zip(shown, marks, strict=True):
+    for text, mark in zip(texts, marks, strict=True):
+        found = {x for word in set(_WORD.findall(text.lower())) for x in word_features(word)}
         of_all.update(found)
         if mark:
             of_toxic.update(found)

@@ -35,8 +35,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, token ``ids`` and the ``text`` that they decode to."""
-    vocabulary = bpe.tokenizer_file()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.encode(docs, bpe.tokenizer_file(), with_text=True)
 
 
 STAGES = [
