@@ -99,28 +99,35 @@ def joined(spans: Column) -> Column:
 def disclosing_terms(docs: DataFrame, mentions: DataFrame) -> DataFrame:
     """``value, term``: words that tell most of what a piece of personal data tells.
 
-    ``mentions`` has a row for each ``value`` and the ``context`` it stands in; equal contexts, as copies of a document
-    have, count once.  A term is judged by how often it occurs in the corpus and how often by the value.  The value
-    tells -log p(value); the term tells log p(value | term) / p(value) of it.  Only terms that stand by a value in
-    ``LEAST_CONTEXTS`` contexts are weighed, as fewer say nothing about a word.
+    ``mentions`` has a row for each ``value`` with the ``context`` it stands in and the ``text_hash`` of its text; equal
+    contexts, as copies of a document have, count once.  A term is judged by how often it occurs in the corpus and how
+    often by the value.  The value tells -log p(value); the term tells log p(value | term) / p(value) of it.  Only terms
+    that stand by a value in ``LEAST_CONTEXTS`` contexts are weighed, as fewer say nothing about a word.
+
+    A term is in no fewer texts than those where it stands by any value.  Judged by these alone, common words drop out
+    before the corpus is counted.
     """
+    total = docs.count()
     contexts = mentions.select("value", "context").distinct()
+    of_value = contexts.groupBy("value").agg(F.count("*").alias("contexts")).filter(F.col("contexts").between(LEAST_CONTEXTS, total - 1))
+    words = lambda column: F.explode(F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(_WORD), F.lit(0)))).alias("term")
+    near = mentions.select("text_hash", words("context")).groupBy("term").agg(F.count_distinct("text_hash").alias("texts"))
+    told = 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col("texts"))) / -F.log(F.col("contexts") / F.lit(float(max(total, 2))))
     pairs = cut_lineage(
-        contexts.select("value", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_WORD), F.lit(0)))).alias("term"))
-        .groupBy("value", "term")
+        contexts.join(of_value, "value")
+        .select("value", "contexts", words("context"))
+        .groupBy("value", "contexts", "term")
         .agg(F.count("*").alias("together"))
         .filter(F.col("together") >= LEAST_CONTEXTS)
+        .join(near, "term")
+        .filter(told >= MOST_DISCLOSED)
+        .drop("texts")
     )
     if pairs.isEmpty():
         return pairs.select("value", "term")
     terms = cut_lineage(pairs.select("term").distinct())
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))))
-    in_texts = docs.select(words.alias("term")).join(broadcast_if_small(terms), "term").groupBy("term").agg(F.count("*").alias("texts"))
-    of_value = contexts.groupBy("value").agg(F.count("*").alias("contexts"))
-    total = docs.count()
-    given_term = F.least(F.lit(1.0), F.col("together") / F.col("texts"))
-    told = 1 + F.log(given_term) / -F.log(F.col("contexts") / F.lit(float(max(total, 2))))
-    return pairs.join(in_texts, "term").join(of_value, "value").filter((F.col("contexts") < total) & (told >= MOST_DISCLOSED)).select("value", "term")
+    in_texts = docs.select(words("text")).join(broadcast_if_small(terms), "term").groupBy("term").agg(F.count("*").alias("texts"))
+    return pairs.join(in_texts, "term").filter(told >= MOST_DISCLOSED).select("value", "term")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

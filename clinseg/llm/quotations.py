@@ -66,16 +66,14 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     by ``depth`` and ``message_id``, each message comes after the one it replies to.  The rows of a conversation aren't
     gathered, as one may hold a large part of all messages.
 
-    Each pass makes every message point twice as far up, so that passes grow with the logarithm of the longest chain.
+    Each pass makes every message point twice as far up, until it points to a first message.  Passes grow with the
+    logarithm of the longest chain, and the later ones only move the messages of long chains.
     """
     linked = cut_lineage(link_quotations(messages))
-    pointers = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("up"), F.col("parent_id").isNotNull().cast("long").alias("depth"))
-    moving = True
-    while moving:
-        above = pointers.select(F.col("message_id").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"))
-        pointers = cut_lineage(
-            pointers.join(above, "up").select("message_id", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved"))
-        )
-        moving = not pointers.filter("moved").isEmpty()
-        pointers = pointers.drop("moved")
+    first = F.col("parent_id").isNull()
+    pointers = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("up"), (~first).cast("long").alias("depth"), first.alias("done"))
+    while not (moving := pointers.filter("not done")).isEmpty():
+        above = pointers.select(F.col("message_id").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"), F.col("done").alias("ends"))
+        moved = moving.join(above, "up").select("message_id", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done"))
+        pointers = cut_lineage(pointers.filter("done").union(moved))
     return linked.join(pointers, "message_id").select(F.col("up").alias("conversation_id"), "depth", "message_id", "parent_id", "text")
