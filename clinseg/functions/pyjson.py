@@ -56,9 +56,13 @@ def _utf8_safe(text: str) -> str:
         return text.encode("utf-8", "replace").decode("utf-8")
 
 
+def _no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _load(text):
     try:
-        return True, json.loads(text)
+        return True, json.loads(text, parse_constant=_no_constant)
     except (ValueError, RecursionError):
         return False, None
 

@@ -130,15 +130,19 @@ def feature_rows_from_parsed(parsed: DataFrame, run_ts, extraction_method: str =
     """Scalar and symptom rows of parsed ok responses, with content-hashed ids.
 
     ``parsed`` holds one response per record (its chosen one), so rows with
-    equal ids can only come from the same response: they are removed with
-    ``array_distinct`` on that response's entries before a single explode, with
-    no shuffle and one evaluation of the parse.
+    equal ids can only come from the same response: of its entries with equal
+    ids the first is kept before a single explode, with no shuffle and one
+    evaluation of the parse.
     """
     ok = parsed.filter(F.col("status") == "ok")
     entries = F.array_distinct(F.concat(_scalar_entries(risk_type), _symptom_entries()))
-    rows = ok.select("health_data_id", "model_version", F.inline(entries))
-    rows = rows.withColumn("feature_id", hashed_id(
-        F.col("health_data_id"), F.col("feature_type"), F.col("feature_name"), F.col("feature_value")))
+    ids = F.transform("entries", lambda e: hashed_id(
+        F.col("health_data_id"), e["feature_type"], e["feature_name"], e["feature_value"]))
+    named = ok.select("health_data_id", "model_version", entries.alias("entries")).withColumn("ids", ids)
+    first = F.filter(F.arrays_zip(F.col("ids").alias("feature_id"), F.col("entries").alias("entry")),
+                     lambda e, i: F.array_position("ids", e["feature_id"]) == i + 1)
+    rows = named.select("health_data_id", "model_version", F.inline(first)).select(
+        "health_data_id", "model_version", "feature_id", "entry.*")
     return rows.select(
         "feature_id", "health_data_id", "feature_type", "feature_name", "feature_value", "unit",
         F.lit(extraction_method).alias("extraction_method"),

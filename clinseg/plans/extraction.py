@@ -93,10 +93,11 @@ def process_notes(notes: DataFrame, responses: DataFrame, catalog: dict, work: s
     ``responses`` the model answers to choose from.  Rejected notes (an answer
     that is not a JSON object or not JSON, or an over-long row) go to a rejects
     table with a reason and stay pending; every processed note gets an attempt row.
+    ``work`` is the folder of this run alone: a repeated run replaces its answers, rejects and attempts.
     """
     raw = cut_lineage(ex.chosen_responses(responses.join(notes.select("health_data_id"), "health_data_id",
                                                          "left_semi")))
-    raw.write.mode("append").parquet(f"{work}/raw_responses")
+    raw.write.mode("overwrite").parquet(f"{work}/raw_responses")
     parsed = cut_lineage(ex.parse_extraction(raw))
     candidates = ex.feature_rows_from_parsed(parsed, run_ts, extraction_method)
     status_rejects = parsed.filter(F.col("status") != "ok").select(
@@ -106,14 +107,14 @@ def process_notes(notes: DataFrame, responses: DataFrame, catalog: dict, work: s
         candidates.join(rejects.select("health_data_id"), "health_data_id", "left_anti"),
         catalog["health_feature"].read())
     rows = cut_lineage(rows)
-    rejects.withColumn("rejected_at", F.lit(run_ts).cast("timestamp_ntz")).write.mode("append").parquet(
+    rejects.withColumn("rejected_at", F.lit(run_ts).cast("timestamp_ntz")).write.mode("overwrite").parquet(
         f"{work}/feature_rejects")
     catalog["health_feature"].append(rows)
     attempts = notes.select("health_data_id").join(
         parsed.select("health_data_id", "status"), "health_data_id", "left").select(
         "health_data_id", F.coalesce(F.col("status"), F.lit("no_response")).alias("status"),
         F.lit(run_ts).cast("timestamp_ntz").alias("attempted_at"))
-    attempts.write.mode("append").parquet(f"{work}/extraction_attempts")
+    attempts.write.mode("overwrite").parquet(f"{work}/extraction_attempts")
     return rows
 
 

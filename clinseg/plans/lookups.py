@@ -118,11 +118,11 @@ def clustered_write(spark: SparkSession, tables_dir: str, target: str | None = N
     target = target or new_work_dir(spark, "clustered_write")
     t = Tables(spark, tables_dir)
     out = []
-    for name, key in (("health_record", "customer_id"), ("insurance_contract", "account_id")):
+    for name, key, own in (("health_record", "customer_id", "health_data_id"), ("insurance_contract", "account_id", "contract_id")):
         df = t[name]
-        order = F.col(key).asc_nulls_last()
-        laid = (df.repartitionByRange(partitions, order) if partitions else df.repartitionByRange(order))
-        written = write_table(laid.sortWithinPartitions(order), f"{target}/{name}")
+        order = [F.col(key).asc_nulls_last(), F.col(own)]  # the second one splits a customer with very many rows
+        laid = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
+        written = write_table(laid.sortWithinPartitions(*order), f"{target}/{name}")
         out.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
                                                                            "row_count"))
     return out[0].unionByName(out[1])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from clinseg.session import cut_lineage, new_work_dir, now_ts
 from clinseg.sources.sinks import write_table
 from clinseg.sources.tables import Tables
 
+_LOG = logging.getLogger(__name__)
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("report", T.StringType()), T.StructField("path", T.StringType()),
     T.StructField("row_count", T.LongType()), T.StructField("ok", T.BooleanType()),
@@ -58,7 +61,11 @@ def publish(spark: SparkSession, tables: dict, prefix: str, run_at: _dt.datetime
             written = write_table(df, path, mode="overwrite")
             rows.append((name, path, written.count(), True, None))
         except Exception as exc:  # record the failure, keep publishing the other reports
-            rows.append((name, path, 0, False, f"{type(exc).__name__}: {exc}"[:500]))
+            rows.append((name, path, 0, False, f"{type(exc).__name__}: {exc}"))
+    failed = [(name, error) for name, _, _, ok, error in rows if not ok]
+    for name, error in failed:
+        _LOG.error("report %s failed: %s", name, error)
+    _LOG.info("published %d reports to %s, %d failed", len(rows) - len(failed), folder, len(failed))
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 

@@ -68,6 +68,12 @@ class AppendableTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def appended(self) -> DataFrame:
+        """The rows appended so far, without the base snapshot."""
+        if not self._delta_exists():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.delta_path)
+
     def append(self, rows: DataFrame) -> None:
         """Append rows (already materialized by the caller) in one commit."""
         cols = [c for c in self.schema.fieldNames()]

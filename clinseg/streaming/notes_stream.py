@@ -31,16 +31,22 @@ NOTE_FILE_SCHEMA = T.StructType([
 
 
 def notes_batch(catalog: dict, responses: DataFrame, work: str, run_ts, run_date=None):
-    """The per-micro-batch step: catalog the batch's files, then extract features of the new records."""
+    """The per-micro-batch step: catalog the batch's files, then extract features of their new records.
+
+    New are the batch's records that were appended, now or by an attempt that stopped; features that are stored already
+    aren't added again.  The raw answers, rejects and attempts of each batch go to its own folder, where a replay
+    replaces them by the same rows.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("path", "length", "body").persist()
         try:
-            done = catalog_listing(files.select("path", "length"), catalog, run_ts, run_date)
+            catalog_listing(files.select("path", "length"), catalog, run_ts, run_date)
+            records = catalog["health_record"].appended()
             texts = ig.drop_blank_notes(nt.note_text_load(files))
-            notes = done["health_record"].select("health_data_id", F.col("file_path").alias("path")).join(
+            notes = records.select("health_data_id", F.col("file_path").alias("path")).join(
                 texts.select("path", "text"), "path", "inner").select("health_data_id", "text")
-            process_notes(notes, responses, catalog, work, run_ts)
+            process_notes(notes, responses, catalog, f"{work}/batches/{batch_id}", run_ts)
         finally:
             files.unpersist()
 
