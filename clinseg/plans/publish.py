@@ -96,7 +96,7 @@ def run_analytics(spark: SparkSession, tables_dir: str, prefix: str | None = Non
 
     measures = cut_lineage(mx.record_measures(records, features))
     z = cut_lineage(pp.standardized_matrix(mx.feature_matrix_of(measures)))
-    labels = write_table(kmeans(z, "health_data_id", lb.Z_COLUMNS).select("health_data_id", "cluster"),
+    labels = write_table(kmeans(z, lb.Z_COLUMNS).select("health_data_id", "cluster"),
                          f"{work}/labels")
     write_table(lb.assignments(labels, run_at), f"{work}/assignments")
     snapshot = write_table(lb.apply_cluster_labels(records, labels), f"{work}/health_record")
@@ -104,7 +104,7 @@ def run_analytics(spark: SparkSession, tables_dir: str, prefix: str | None = Non
                                                     "disease_category"), snapshot))
 
     dz = lb.standardized_department_matrix(mx.department_matrix_of(measures))
-    dept_labels = kmeans(dz, "health_data_id", lb.Z_COLUMNS, by=["medical_department"])
+    dept_labels = kmeans(dz, lb.Z_COLUMNS, by=["medical_department"])
     dept = cut_lineage(dz.join(dept_labels.drop("medical_department"), "health_data_id", "inner").select(
         "health_data_id", F.col("medical_department").alias("department"), "age", "risk_score", "cluster"))
     write_table(lb.assignments(dept.withColumnRenamed("department", "medical_department"), run_at,

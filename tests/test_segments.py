@@ -88,23 +88,48 @@ def test_kmeans_recovers_planted_clusters_per_group(spark):
             cx, cy = centers[i % 4]
             rows.append(Row(grp=g, id=f"{g}-{i}", x=cx + rnd.gauss(0, 0.5), y=cy + rnd.gauss(0, 0.5), truth=i % 4))
     df = spark.createDataFrame(rows)
-    out = km.kmeans(df, "id", ["x", "y"], k=4, seed=42, by=["grp"]).join(df, ["grp", "id"]).collect()
+    out = km.kmeans(df, ["x", "y"], k=4, seed=42, by=["grp"]).collect()
     groups = _fixed_point(out, ["x", "y"], "grp")
     for members in groups.values():
         pairs = {(r.truth, r.cluster) for r in members}
         assert len(pairs) == 4 and len({c for _, c in pairs}) == 4
-    again = km.kmeans(df, "id", ["x", "y"], k=4, seed=42, by=["grp"]).collect()
+    again = km.kmeans(df, ["x", "y"], k=4, seed=42, by=["grp"]).collect()
     assert {(r.id, r.cluster) for r in again} == {(r.id, r.cluster) for r in out}
-    only_g1 = km.kmeans(df.filter("grp = 'G1'"), "id", ["x", "y"], k=4, seed=42, by=["grp"]).collect()
+    only_g1 = km.kmeans(df.filter("grp = 'G1'"), ["x", "y"], k=4, seed=42, by=["grp"]).collect()
     assert {(r.id, r.cluster) for r in only_g1} == {(r.id, r.cluster) for r in out if r.grp == "G1"}
 
 
 def test_kmeans_all_labels_used_with_duplicates(spark):
     rows = [Row(id=str(i), x=float(v)) for i, v in enumerate([0, 0, 0, 0, 1, 2, 3, 100, 100])]
-    out = km.kmeans(spark.createDataFrame(rows), "id", ["x"], k=4).collect()
+    out = km.kmeans(spark.createDataFrame(rows), ["x"], k=4).collect()
     assert {r.cluster for r in out} == {0, 1, 2, 3}
 
 
+def test_kmeans_groups_do_not_affect_each_other(spark):
+    """Many groups of whole numbers, which often tie, with few and many distinct vectors."""
+    import random
+    rnd = random.Random(3)
+    rows = [(f"g{g}", i, float(rnd.randint(0, g)), float(rnd.randint(0, 3))) for g in range(60) for i in range(2 + g)]
+    df = spark.createDataFrame(rows, "grp string, id long, x double, y double")
+    out = km.kmeans(df, ["x", "y"], by=["grp"]).collect()
+    assert len(out) == len(rows)
+    for members in _fixed_point(out, ["x", "y"], "grp").values():
+        assert len({r.cluster for r in members}) == min(4, len({(r.x, r.y) for r in members}))
+    without = km.kmeans(df.filter("grp <> 'g59'"), ["x", "y"], by=["grp"]).collect()
+    assert sorted(without) == sorted(r for r in out if r.grp != "g59")
+
+
+def test_kmeans_without_rows(spark):
+    df = spark.createDataFrame([], "grp string, x double")
+    assert km.kmeans(df, ["x"]).collect() == [] and km.kmeans(df, ["x"], by=["grp"]).collect() == []
+
+
+def test_kmeans_tells_when_it_is_not_done(spark, caplog):
+    df = spark.range(100).selectExpr("cast(id * id as double) / 5000 as x")
+    km.kmeans(df, ["x"], max_iter=2)
+    assert "1 groups still moved after 2 passes" in caplog.text
+
+
 def test_histogram_constant_and_closed_last_bin(spark):
     df = spark.createDataFrame([Row(cluster=0, v=3.0)] * 3 + [Row(cluster=1, v=0.0), Row(cluster=1, v=1.0)])
     rows = rp.histogram(df, "v").collect()
@@ -193,16 +218,3 @@ def test_one_pass_measures_equal_both_matrices(spark, sf):
                                 mx.department_matrix(t.health_record, t.health_feature))):
         assert combined.columns == separate.columns
         assert combined.exceptAll(separate).count() == 0 and separate.exceptAll(combined).count() == 0
-
-
-def test_warm_start_sample_is_bounded(spark):
-    sizes = {"a": 3, "b": 10, "c": 101, "d": 20000}
-    rows = [(g, f"{g}{i}", 1, float(i)) for g, n in sizes.items() for i in range(n)]
-    points = spark.createDataFrame(rows, f"{km._G} string, {km._VID} string, {km._W} long, x double")
-    drawn = {r[0]: r[1] for r in km.warm_sample(points, sizes, 5000, 42).groupBy(km._G).count().collect()}
-    for g, n in sizes.items():
-        limit = min(5000, n // 2)
-        assert drawn.get(g, 0) <= limit
-        assert drawn.get(g, 0) >= 0.8 * limit
-    again = {r[0]: r[1] for r in km.warm_sample(points, sizes, 5000, 42).groupBy(km._G).count().collect()}
-    assert again == drawn
