@@ -41,8 +41,8 @@ FEATURE_COLUMNS = ("feature_id", "health_data_id", "feature_type", "feature_name
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``response_id`` (rows logged twice are identical copies)."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per ``response_id``: rows logged twice are identical copies, and whole rows are compared by hash."""
+    return responses.distinct()
 
 
 def parse_extraction(responses: DataFrame, keep=("model_version", "requested_at")) -> DataFrame:

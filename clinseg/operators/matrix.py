@@ -44,6 +44,15 @@ def feature_matrix(records: DataFrame, features: DataFrame) -> DataFrame:
     ).select("health_data_id", "age", "risk_score", "gender_encoded", "disease_category")
 
 
+def _departments(features: DataFrame) -> DataFrame:
+    """The largest department by code point of each record that has one.
+
+    A largest text needs sorted rows.  Apart from the numbers, only the few department rows are sorted.
+    """
+    return features.filter(F.col("feature_name") == "medical_department").groupBy("health_data_id").agg(
+        F.max("feature_value").alias("medical_department"), F.count(F.lit(1)).alias("dept_rows"))
+
+
 def department_matrix(records: DataFrame, features: DataFrame) -> DataFrame:
     """The feature matrix over age, risk, gender and department rows only.
 
@@ -51,15 +60,8 @@ def department_matrix(records: DataFrame, features: DataFrame) -> DataFrame:
     the largest of its values by code point.
     """
     name, value = F.col("feature_name"), F.col("feature_value")
-    per_record = (
-        features.filter(name.isin(*MATRIX_NAMES))
-        .groupBy("health_data_id")
-        .agg(*_measures(name, value),
-             F.max(F.when(name == "medical_department", value)).alias("medical_department"),
-             F.count_if(name == "medical_department").alias("_dept_rows"))
-        .filter(F.col("_dept_rows") > 0)
-    )
-    return per_record.join(
+    numbers = features.filter(name.isin(*MATRIX_NAMES)).groupBy("health_data_id").agg(*_measures(name, value))
+    return numbers.join(_departments(features), "health_data_id", "inner").join(
         records.select("health_data_id", "disease_category"), "health_data_id", "inner"
     ).select("health_data_id", "age", "risk_score", "gender_encoded", "medical_department", "disease_category")
 
@@ -69,15 +71,10 @@ def record_measures(records: DataFrame, features: DataFrame) -> DataFrame:
 
     Age, risk and gender follow the same rules in both matrices, so one
     per-record aggregation yields the feature matrix (every row) and the
-    department matrix (rows with ``dept_rows > 0``); a whole run reads the
-    feature table once.
+    department matrix (rows with ``dept_rows``).
     """
-    name, value = F.col("feature_name"), F.col("feature_value")
-    per_record = features.groupBy("health_data_id").agg(
-        *_measures(name, value),
-        F.max(F.when(name == "medical_department", value)).alias("medical_department"),
-        F.count_if(name == "medical_department").alias("dept_rows"))
-    return per_record.join(records.select("health_data_id", "disease_category"), "health_data_id", "inner")
+    numbers = features.groupBy("health_data_id").agg(*_measures(F.col("feature_name"), F.col("feature_value")))
+    return numbers.join(_departments(features), "health_data_id", "left").join(records.select("health_data_id", "disease_category"), "health_data_id", "inner")
 
 
 def feature_matrix_of(measures: DataFrame) -> DataFrame:

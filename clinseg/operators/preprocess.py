@@ -3,8 +3,9 @@
 Every function takes an optional ``by`` list of grouping columns, so the
 overall variant (no key) and the per-department variant are the same code:
 statistics are computed with one ``groupBy(by)`` (partial aggregation, one row
-per group) and joined back on the key; Spark broadcasts that small side when
-its size estimate is under the broadcast threshold.
+per group), written, and joined back on the key.  Spark knows the size of a
+written table and broadcasts it if it is small, so that the rows of a frequent
+key stay where they are.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinseg.session import cut_lineage
+from clinseg.session import cut_lineage, new_work_dir
+from clinseg.sources.sinks import write_table
 
 FEATURES = ("age", "risk_score", "gender_encoded", "department_encoded")
 Z_NAMES = {"age": "z_age", "risk_score": "z_risk", "gender_encoded": "z_gender", "department_encoded": "z_department"}
@@ -37,7 +39,11 @@ def category_codes(clean: DataFrame, by=None) -> DataFrame:
     distinct = clean.select(*keys, "disease_category").distinct()
     window = Window.partitionBy(*keys).orderBy("disease_category") if keys else Window.orderBy("disease_category")
     codes = distinct.withColumn("department_encoded", (F.dense_rank().over(window) - 1).cast("int"))
-    return clean.join(codes, keys + ["disease_category"], "inner")
+    return clean.join(_written(codes, "category_codes"), keys + ["disease_category"], "inner")
+
+
+def _written(small: DataFrame, name: str) -> DataFrame:
+    return write_table(small, new_work_dir(small.sparkSession, name))
 
 
 def _z(x, mean, sd):
@@ -60,7 +66,7 @@ def standardize(coded: DataFrame, by=None, columns=FEATURES) -> DataFrame:
             out = out.withColumn(Z_NAMES.get(c, f"z_{c}"),
                                  _z(F.col(c), F.lit(mean).cast("double"), F.lit(sd).cast("double")))
         return out
-    out = coded.join(coded.groupBy(*keys).agg(*aggs), keys, "inner")
+    out = coded.join(_written(coded.groupBy(*keys).agg(*aggs), "means"), keys, "inner")
     for c in columns:
         out = out.withColumn(Z_NAMES.get(c, f"z_{c}"), _z(F.col(c), F.col(f"_mean_{c}"), F.col(f"_sd_{c}")))
     return out.drop(*[f"_mean_{c}" for c in columns], *[f"_sd_{c}" for c in columns])

@@ -60,19 +60,21 @@ def histogram(labelled: DataFrame, value: str, bins: int = 20, by=("cluster",))
     """``bins`` equal bins over each group's own min..max; the last bin is closed.
 
     Equal bounds are widened by 0.5 each way.  Every bin appears, empty or not.
+    Equal values are counted first, so that no group's rows meet in one task.
     """
     by = list(by)
+    values = labelled.groupBy(*by, value).agg(F.count(F.lit(1)).alias("n"))
     bounds = (
-        labelled.groupBy(*by)
+        values.groupBy(*by)
         .agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
         .select(*by,
                 F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("lo"),
                 F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("hi"))
         .withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     )
-    binned = labelled.select(*by, value).join(bounds, by, "inner").withColumn(
+    binned = values.join(bounds, by, "inner").withColumn(
         "bin", F.least(F.floor((F.col(value) - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(bins)))
-    counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.groupBy(*by, "bin").agg(F.sum("n").alias("n"))
     grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     return grid.join(counts, by + ["bin"], "left").select(
         *by, F.col("bin").cast("int").alias("bin"),
@@ -148,20 +150,24 @@ def department_age_pivot(dept_labelled: DataFrame) -> DataFrame:
 
 
 def department_risk_boxplot(dept_labelled: DataFrame) -> DataFrame:
-    """Interpolated quartiles of risk, whiskers within 1.5 IQR and outlier counts per department and cluster."""
+    """Interpolated quartiles of risk, whiskers within 1.5 IQR and outlier counts per department and cluster.
+
+    Equal risks are counted first, so that no group's rows meet in one task.
+    """
     keys = ["department", "cluster"]
-    q = dept_labelled.groupBy(*keys).agg(
-        F.percentile("risk_score", [0.25, 0.5, 0.75]).alias("_q")
+    values = dept_labelled.groupBy(*keys, "risk_score").agg(F.count(F.lit(1)).alias("_n"))
+    q = values.groupBy(*keys).agg(
+        F.percentile("risk_score", [0.25, 0.5, 0.75], F.col("_n")).alias("_q")
     ).select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     x = F.col("risk_score")
     inside = (x >= F.col("_lo")) & (x <= F.col("_hi"))
-    agg = dept_labelled.select(*keys, "risk_score").join(q, keys, "inner").groupBy(*keys, "q1", "median", "q3").agg(
+    agg = values.join(q, keys, "inner").groupBy(*keys, "q1", "median", "q3").agg(
         F.min(F.when(inside, x)).alias("whisker_lo"),
         F.max(F.when(inside, x)).alias("whisker_hi"),
-        F.count_if(~inside).alias("n_outliers"),
-        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(inside, 0).otherwise(F.col("_n"))).alias("n_outliers"),
+        F.sum("_n").alias("n"),
     )
     return agg.select(*keys, "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers", "n")
 

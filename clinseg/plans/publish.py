@@ -75,7 +75,7 @@ def publish_reports(spark: SparkSession, tables_dir: str, prefix: str | None = N
     t = Tables(spark, tables_dir)
     records, features = t.health_record, t.health_feature
     labelled = cut_lineage(rp.labelled_set(pp.clean_matrix(mx.feature_matrix(records, features)), records))
-    dm = mx.department_matrix(records, features)
+    dm = cut_lineage(mx.department_matrix(records, features))
     dept = cut_lineage(rp.department_labelled_set(dm, mx.eligible_departments(dm), records))
     prefix = prefix or new_work_dir(spark, "publish_reports") + "/reports"
     return publish(spark, report_tables(labelled, dept), prefix, run_at).drop("error")
@@ -104,8 +104,7 @@ def run_analytics(spark: SparkSession, tables_dir: str, prefix: str | None = Non
                                                     "disease_category"), snapshot))
 
     dz = lb.standardized_department_matrix(mx.department_matrix_of(measures))
-    dept_labels = kmeans(dz, lb.Z_COLUMNS, by=["medical_department"])
-    dept = cut_lineage(dz.join(dept_labels.drop("medical_department"), "health_data_id", "inner").select(
+    dept = cut_lineage(kmeans(dz, lb.Z_COLUMNS, by=["medical_department"]).select(
         "health_data_id", F.col("medical_department").alias("department"), "age", "risk_score", "cluster"))
     write_table(lb.assignments(dept.withColumnRenamed("department", "medical_department"), run_at,
                                scope="department"), f"{work}/department_assignments")

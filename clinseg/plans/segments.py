@@ -112,17 +112,22 @@ def segment_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reports over the labels stored in the catalog.
 
+def labelled_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled set, for reports that read it a single time."""
+    records, features = _rf(spark, tables_dir)
+    return rp.labelled_set(pp.clean_matrix(mx.feature_matrix(records, features)), records)
+
+
 def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled set, cut from its lineage: reports read it several times (bounds, bins, grid),
     and each read would otherwise aggregate the feature table again."""
-    records, features = _rf(spark, tables_dir)
-    return cut_lineage(rp.labelled_set(pp.clean_matrix(mx.feature_matrix(records, features)), records))
+    return cut_lineage(labelled_once(spark, tables_dir))
 
 
 def department_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The department labelled set, cut from its lineage for the same reason."""
     records, features = _rf(spark, tables_dir)
-    dm = mx.department_matrix(records, features)
+    dm = cut_lineage(mx.department_matrix(records, features))
     return cut_lineage(rp.department_labelled_set(dm, mx.eligible_departments(dm), records))
 
 
@@ -131,7 +136,7 @@ def cluster_sizes(spark, tables_dir):
 
 
 def age_risk_points(spark, tables_dir):
-    return rp.age_risk_points(labelled(spark, tables_dir))
+    return rp.age_risk_points(labelled_once(spark, tables_dir))
 
 
 def risk_histogram(spark, tables_dir):
@@ -143,7 +148,7 @@ def age_histogram(spark, tables_dir):
 
 
 def cluster_profile(spark, tables_dir):
-    return rp.cluster_profile(labelled(spark, tables_dir))
+    return rp.cluster_profile(labelled_once(spark, tables_dir))
 
 
 def cluster_disease_crosstab(spark, tables_dir):
@@ -151,7 +156,7 @@ def cluster_disease_crosstab(spark, tables_dir):
 
 
 def cluster_distribution_shape(spark, tables_dir):
-    return rp.cluster_distribution_shape(labelled(spark, tables_dir))
+    return rp.cluster_distribution_shape(labelled_once(spark, tables_dir))
 
 
 def age_risk_segments(spark, tables_dir):
