@@ -155,13 +155,16 @@ def insert_new_records(spark: SparkSession, tables_dir: str, run_ts=None, run_da
     return done["health_record"].select(*CATALOG_RECORD_COLUMNS)
 
 
-def catalog_notes(spark: SparkSession, tables_dir: str, run_ts=None, run_date=None) -> DataFrame:
-    """The catalog job: list, parse, ensure parents, append new records; inserted/skipped counts are logged."""
-    catalog = _catalog(spark, tables_dir, "catalog_notes")
+def catalog_notes(spark: SparkSession, tables_dir: str, run_ts=None, run_date=None, store: str | None = None) -> DataFrame:
+    """The catalog job: list, parse, ensure parents, append new records; inserted/skipped counts are logged.
+
+    ``store`` is a folder that keeps the appended rows for later runs; without it they go to a new work folder.
+    """
+    catalog = appendable_catalog(spark, tables_dir, store or new_work_dir(spark, "catalog_notes"), CATALOG_TABLES)
     run_ts = run_ts or now_ts()
     base = catalog["health_record"].read()
     done = catalog_listing(Tables(spark, tables_dir).note_files, catalog, run_ts, run_date)
-    write_table(lk.ingest_counts(done["candidates"], base), f"{_work_of(catalog)}/ingest_counts")
+    write_table(lk.ingest_counts(done["candidates"], base), f"{_work_of(catalog)}/ingest_counts", mode="append")
     return done["health_record"].select(
         "health_data_id", "customer_id", "source_id", "data_type", "file_name", "file_path", "file_format",
         "file_size_kb", "collection_date", "ingestion_timestamp", "processed_flag")

@@ -118,13 +118,39 @@ def process_notes(notes: DataFrame, responses: DataFrame, catalog: dict, work: s
     return rows
 
 
-def extract_note_features(spark: SparkSession, tables_dir: str, run_ts=None, limit=None) -> DataFrame:
-    """Incremental extraction: readable pending notes -> stored answers -> appended feature rows."""
+def ask_model(notes: DataFrame, work: str, run_ts, client_factory=None, model_version: str | None = None) -> DataFrame:
+    """Answers to ``notes`` (health_data_id, text), written before anything reads them, as rows of ``model_response``.
+
+    Without ``client_factory`` the offline rule extractor answers.  An answer's ``response_id`` is a hash of its record,
+    model and time, so that a repeated run gives the same ids.
+    """
+    if client_factory is None:
+        answers = inf.rule_responses(notes, run_ts)
+    else:
+        answers = inf.model_responses(notes, client_factory, model_version or "model", run_ts)
+    return write_table(answers.withColumn("response_id", F.xxhash64("health_data_id", "model_version", "requested_at")),
+                       f"{work}/model_response")
+
+
+def extract_note_features(spark: SparkSession, tables_dir: str, run_ts=None, limit=None, store: str | None = None,
+                          client_factory=None, model_version: str | None = None) -> DataFrame:
+    """Incremental extraction: readable pending notes -> stored answers -> appended feature rows.
+
+    ``store`` is the folder in which earlier runs, also those of ``catalog_notes``, keep their appended rows.  With a
+    ``client_factory`` the model is asked about notes that have no stored answer; else they stay pending.
+    """
     t = Tables(spark, tables_dir)
+    run_ts = run_ts or now_ts()
     work = new_work_dir(spark, "extract_note_features")
-    catalog = appendable_catalog(spark, tables_dir, work, ["health_feature"])
-    notes = readable_pending_notes(t.health_record, catalog["health_feature"].read(), t.note_files, limit)
-    rows = process_notes(notes, t.model_response, catalog, work, run_ts or now_ts())
+    catalog = appendable_catalog(spark, tables_dir, store or work, ["health_record", "health_feature"])
+    notes = readable_pending_notes(catalog["health_record"].read(), catalog["health_feature"].read(), t.note_files, limit)
+    responses = t.model_response
+    if client_factory:
+        notes = cut_lineage(notes)
+        answered = responses.filter(F.col("response").isNotNull()).select("health_data_id").distinct()
+        asked = ask_model(notes.join(answered, "health_data_id", "left_anti"), work, run_ts, client_factory, model_version)
+        responses = responses.unionByName(asked)
+    rows = process_notes(notes, responses, catalog, work, run_ts)
     return rows.select("feature_id", "health_data_id", "feature_type", "feature_name", "feature_value", "unit",
                        "extraction_method", "model_version", "created_timestamp")
 

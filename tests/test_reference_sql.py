@@ -7,9 +7,12 @@ import os
 import duckdb
 import pytest
 
-from clinseg.plans import catalog, extraction, lookups, segments
+from clinseg.plans import catalog, extraction, lookups, monitoring, segments
 
 CASES = {
+    "landing_catalog_diff": (monitoring.landing_catalog_diff, monitoring.LANDING_CATALOG_DIFF_SQL),
+    "segment_migration": (monitoring.segment_migration, monitoring.SEGMENT_MIGRATION_SQL),
+    "customer_risk_premiums": (monitoring.customer_risk_premiums, monitoring.CUSTOMER_RISK_PREMIUMS_SQL),
     "corpus_scan": (catalog.corpus_scan, catalog.CORPUS_SCAN_SQL),
     "dedup_keep_first": (catalog.dedup_keep_first, catalog.DEDUP_KEEP_FIRST_SQL),
     "assign_customer_ids": (catalog.assign_customer_ids, catalog.ASSIGN_CUSTOMER_IDS_SQL),
@@ -65,7 +68,7 @@ CASES = {
 
 TABLES = ("note_corpus", "note_files", "patient", "data_source", "health_record", "health_feature",
           "model_response", "insurance_account", "insurance_associate", "account_member",
-          "insurance_contract", "contract_benefit")
+          "insurance_contract", "contract_benefit", "segmentation_run", "segment_assignment")
 
 
 def _norm(v):

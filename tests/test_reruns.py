@@ -9,7 +9,9 @@ import pytest
 
 from clinseg.functions.pyjson import parse_response_text
 from clinseg.operators.extraction import feature_rows
-from clinseg.plans.catalog import CATALOG_TABLES
+from clinseg.plans.catalog import CATALOG_TABLES, catalog_notes
+from clinseg.plans.extraction import extract_note_features
+from clinseg.plans.nightly import nightly_update
 from clinseg.plans.publish import publish
 from clinseg.sources.tables import appendable_catalog
 from clinseg.streaming.notes_stream import notes_batch
@@ -59,3 +61,26 @@ def test_failed_reports_are_counted(spark, tmp_path, caplog):
         manifest = publish(spark, {"good": good, "bad": bad}, str(tmp_path), NOW)
     assert {r.report: r.ok for r in manifest.collect()} == {"good": True, "bad": False}
     assert "published 1 reports" in caplog.text and "1 failed" in caplog.text and "no such luck" in caplog.text
+
+
+def test_runs_share_a_store(spark, data_dir, tmp_path):
+    def client():  # a stand-in for a model: the same made-up answer for every note
+        return lambda prompts: ['{"Age": 44, "risk_score": 0.25}' for _ in prompts]
+
+    small, store = f"{data_dir}/sf0.001", str(tmp_path)
+    new = {r.health_data_id for r in catalog_notes(spark, small, store=store).collect()}
+    assert new and catalog_notes(spark, small, store=store).count() == 0
+    rows = extract_note_features(spark, small, store=store, client_factory=client, model_version="fixed").collect()
+    asked = [r for r in rows if r.model_version == "fixed"]
+    assert new & {r.health_data_id for r in asked} and {r.feature_value for r in asked} == {"44", "0.25"}
+    again = extract_note_features(spark, small, store=store, client_factory=client, model_version="fixed")
+    assert again.count() == 0
+
+
+def test_nightly_update_takes_what_is_left(spark, data_dir, tmp_path):
+    small, store = f"{data_dir}/sf0.001", str(tmp_path)
+    first = nightly_update(spark, small, store).collect()
+    assert {r.is_new for r in first} == {True, False} and len({r.health_data_id for r in first}) == len(first)
+    left = {r.health_data_id: r.outcome for r in first if r.outcome != "extracted"}
+    second = nightly_update(spark, small, store).collect()
+    assert {r.health_data_id: r.outcome for r in second} == left and not any(r.is_new for r in second)
