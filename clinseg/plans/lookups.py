@@ -114,13 +114,19 @@ def features_partitioned_write(spark: SparkSession, tables_dir: str, target: str
 
 def clustered_write(spark: SparkSession, tables_dir: str, target: str | None = None,
                     partitions: int | None = None) -> DataFrame:
-    """Store records range-ordered by customer and contracts by account, each file sorted by its key."""
+    """Store records range-ordered by customer and contracts by account, each file sorted by its key.
+
+    The rows of a key are in one file, unless they are more than an even share of a file; then they fill neighbouring ones.
+    """
     target = target or new_work_dir(spark, "clustered_write")
     t = Tables(spark, tables_dir)
     out = []
     for name, key, own in (("health_record", "customer_id", "health_data_id"), ("insurance_contract", "account_id", "contract_id")):
         df = t[name]
-        order = [F.col(key).asc_nulls_last(), F.col(own)]  # the second one splits a customer with very many rows
+        files = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        heavy = df.groupBy(key).count().filter(F.col("count") > df.count() / files).collect()  # fewer than there are files
+        split = F.col(key).isNull() | F.col(key).isin([r[0] for r in heavy if r[0] is not None])
+        order = [F.col(key).asc_nulls_last(), F.when(split, F.col(own))]
         laid = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
         written = write_table(laid.sortWithinPartitions(*order), f"{target}/{name}")
         out.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),

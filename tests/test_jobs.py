@@ -164,3 +164,12 @@ def test_clustered_layout_sorted_files(spark, sf):
             assert k not in seen, "one customer's rows span two files"
             seen[k] = name
     assert spark.read.parquet(folder).count() == Tables(spark, sf).health_record.count()
+
+
+def test_clustered_layout_splits_heavy_customers(spark, sf, tmp_path):
+    from clinseg.plans import lookups
+
+    lookups.clustered_write(spark, sf, str(tmp_path), partitions=40)
+    rows = spark.read.parquet(f"{tmp_path}/health_record").selectExpr("customer_id", "_metadata.file_name as file")
+    files = {r[0]: r[1] for r in rows.groupBy("customer_id").agg({"file": "approx_count_distinct"}).collect()}
+    assert files["CUST"] > 1 and max(n for customer, n in files.items() if customer not in ("CUST", None)) == 1
