@@ -109,6 +109,32 @@ def test_conversations_from_quotes(spark):
     assert quotations.build_conversations(rows.limit(0)).count() == 0
 
 
+def test_replies_go_to_the_latest_message_with_the_passage(spark):
+    messages = []
+    for i in range(0, 900, 3):  # conversations that all begin alike
+        messages += [(i, "Hello there"), (i + 1, f"> Hello there\nanswer {i}"), (i + 2, f"> > Hello there\n> answer {i}\nthanks")]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # the passage then spreads over several partitions
+    try:
+        found = quotations.build_conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert {(r.message_id, r.conversation_id, r.depth) for r in found} == {(i, i - i % 3, i % 3) for i in range(900)}
+
+
+def test_quotes_of_a_part_of_a_message(spark):
+    messages = [
+        (1, "Dear all,\n\nthe red boat leaves at nine.\nBring a coat.\n\nBest wishes"),
+        (2, "Dear all,\n\nlunch is at noon.\n\nBest wishes"),
+        (3, "> the red boat leaves\n> at nine. Bring a coat.\nI will"),
+        (4, "> Dear all,\n>\n> lunch is at noon.\nGood"),
+        (5, "> The red boat leaves at nine.\nWhich pier?"),
+        (6, "> Dear all,\n>\n> this was never sent\nhm"),
+    ]
+    found = quotations.link_quotations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: None}
+
+
 def test_long_chain_of_replies(spark):
     messages = [(i, (f"> says {i - 1}\n" if i else "") + f"says {i}") for i in range(300)]
     found = quotations.build_conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()
