@@ -16,6 +16,8 @@ CONTEXT_CHARS = 80
 LEAST_CONTEXTS = 3
 #: Share of what a piece of personal data tells that a term may tell by itself.
 MOST_DISCLOSED = 0.8
+#: One in so many texts is counted first, to drop common words.
+FIRST_PART = 32
 
 _WORD = r"\p{L}{3,}"
 #: Starts are tied to where a run of their characters begins, so that long runs are read once.
@@ -99,35 +101,46 @@ def joined(spans: Column) -> Column:
 def disclosing_terms(docs: DataFrame, mentions: DataFrame) -> DataFrame:
     """``value, term``: words that tell most of what a piece of personal data tells.
 
-    ``mentions`` has a row for each ``value`` with the ``context`` it stands in and the ``text_hash`` of its text; equal
-    contexts, as copies of a document have, count once.  A term is judged by how often it occurs in the corpus and how
-    often by the value.  The value tells -log p(value); the term tells log p(value | term) / p(value) of it.  Only terms
-    that stand by a value in ``LEAST_CONTEXTS`` contexts are weighed, as fewer say nothing about a word.
+    ``mentions`` has a row for each ``value`` with the ``context`` it stands in and the ``text_hash`` of its text.  A term
+    is judged by how many texts of the corpus have it and how many have it by the value; copies of a text count once
+    everywhere.  The value tells -log p(value); the term tells log p(value | term) / p(value) of it.  Only terms that stand
+    by a value in ``LEAST_CONTEXTS`` different contexts are weighed, as fewer say nothing about a word.
 
-    A term is in no fewer texts than those where it stands by any value.  Judged by these alone, common words drop out
-    before the corpus is counted.
+    A term is in no fewer texts than those where it stands by any value, nor than in any part of the corpus.  Judged by
+    these alone, common words drop out before the whole corpus is counted.
     """
-    total = docs.count()
-    contexts = mentions.select("value", "context").distinct()
-    of_value = contexts.groupBy("value").agg(F.count("*").alias("contexts")).filter(F.col("contexts").between(LEAST_CONTEXTS, total - 1))
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    total = texts.select("text_hash").distinct().count()
+    contexts = mentions.select("value", "context", "text_hash").distinct()
+    of_value = (
+        contexts.groupBy("value")
+        .agg(F.count_distinct(F.xxhash64("context")).alias("contexts"), F.count_distinct("text_hash").alias("value_texts"))
+        .filter((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("value_texts") < total))
+        .drop("contexts")
+    )
     words = lambda column: F.explode(F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(_WORD), F.lit(0)))).alias("term")
-    near = mentions.select("text_hash", words("context")).groupBy("term").agg(F.count_distinct("text_hash").alias("texts"))
-    told = 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col("texts"))) / -F.log(F.col("contexts") / F.lit(float(max(total, 2))))
+    near = contexts.select("text_hash", words("context")).groupBy("term").agg(F.count_distinct("text_hash").alias("texts"))
+    told = 1 + F.log(F.col("together") / F.col("texts")) / -F.log(F.col("value_texts") / F.lit(float(max(total, 2))))
     pairs = cut_lineage(
         contexts.join(of_value, "value")
-        .select("value", "contexts", words("context"))
-        .groupBy("value", "contexts", "term")
-        .agg(F.count("*").alias("together"))
-        .filter(F.col("together") >= LEAST_CONTEXTS)
+        .select("value", "value_texts", "text_hash", F.xxhash64("context").alias("context_hash"), words("context"))
+        .groupBy("value", "value_texts", "term")
+        .agg(F.count_distinct("context_hash").alias("contexts"), F.count_distinct("text_hash").alias("together"))
+        .filter(F.col("contexts") >= LEAST_CONTEXTS)
         .join(near, "term")
         .filter(told >= MOST_DISCLOSED)
-        .drop("texts")
+        .drop("texts", "contexts")
     )
     if pairs.isEmpty():
         return pairs.select("value", "term")
-    terms = cut_lineage(pairs.select("term").distinct())
-    in_texts = docs.select(words("text")).join(broadcast_if_small(terms), "term").groupBy("term").agg(F.count("*").alias("texts"))
-    return pairs.join(in_texts, "term").filter(told >= MOST_DISCLOSED).select("value", "term")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        terms = cut_lineage(pairs.select("term").distinct())
+        return rows.select("text_hash", words("text")).join(broadcast_if_small(terms), "term").groupBy("term").agg(F.count_distinct("text_hash").alias("texts"))
+
+    in_part = counted(texts.filter(F.pmod("text_hash", F.lit(FIRST_PART)) == 0))
+    pairs = cut_lineage(pairs.join(in_part, "term", "left").filter(F.col("texts").isNull() | (told >= MOST_DISCLOSED)).drop("texts"))
+    return pairs.join(counted(texts), "term").filter(told >= MOST_DISCLOSED).select("value", "term")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

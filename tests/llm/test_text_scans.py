@@ -52,6 +52,14 @@ def test_terms_that_give_a_value_away(spark, documents):
     assert clean[10] == dict(rows)[10]
 
 
+def test_copies_of_texts_dont_hide_terms(spark, documents):
+    texts = [f"case {chr(97 + i) * 4} of the zanzibar envoy, write to envoy@example.org about item {chr(97 + i) * 5}" for i in range(5)]
+    rows = list(enumerate(texts * 10 + [f"the case of item {chr(97 + i) * 6} and what to write about other things" for i in range(15)]))
+    found = personal_data.find_personal_data(documents(rows)).collect()
+    terms = {r.doc_id: [x.value for x in r.spans if x.kind == "term"] for r in found}
+    assert terms == {i: ["zanzibar", "envoy"] if i < 50 else [] for i, _ in rows}
+
+
 def test_license_places(spark, documents):
     mit = licenses.TEMPLATES[0][1].split()
     altered = " ".join([*mit[:9], "extra", *mit[9:]])
