@@ -89,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.min(order).alias("first"))
         .select("host", "path", "first.rule", "first.priority", "first.verdict")
     )
-    return placed.join(broadcast_if_small(decided), ["host", "path"], "left").select(
+    return placed.join(decided, ["host", "path"], "left").select(
         *(x for x in placed.columns), "rule", "priority", F.coalesce("verdict", F.lit("allow")).alias("verdict")
     )
 
