@@ -147,7 +147,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not fitted:
         return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
     shares = F.array(*(F.lit(float(x / fitted.total)) for x in fitted.variances)).cast("array<double>")
-    parts = whiten(vectors, "embedding", fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    # the outer form, since Spark would run the Python function a second time to filter for the plain one
+    parts = whiten(vectors, "embedding", fitted).select("vec_id", "deviation", F.posexplode_outer("whitened").alias("at", "whitened")).filter("at is not null")
     return parts.select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(shares, F.col("at")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"),
