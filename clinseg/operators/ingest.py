@@ -74,11 +74,14 @@ def assign_note_dates(rows: DataFrame, start: str = "2018-01-01", end: str = "20
     return rows.withColumn("note_date", F.date_add(F.lit(start).cast("date"), offset))
 
 
+def plain_prefix(prefix: str) -> str:
+    """A folder's name as it stands before file names in the catalog: one slash after ``file:``, none at the end."""
+    return ("file:/" + prefix[len("file:///"):] if prefix.startswith("file:///") else prefix).rstrip("/")
+
+
 def note_documents(notes: DataFrame, prefix: str) -> DataFrame:
     """Landing path ``prefix/<customer>_note_<yyyyMMdd>.json`` and the three-field JSON payload."""
-    if prefix.startswith("file:///"):
-        prefix = "file:/" + prefix[len("file:///"):]
-    path = F.concat(F.lit(prefix.rstrip("/") + "/"), F.col("customer_id"), F.lit("_note_"),
+    path = F.concat(F.lit(plain_prefix(prefix) + "/"), F.col("customer_id"), F.lit("_note_"),
                     F.date_format("note_date", "yyyyMMdd"), F.lit(".json"))
     payload = F.to_json(
         F.struct(F.col("customer_id"), F.date_format("note_date", "yyyy-MM-dd").alias("note_date"), F.col("text")),
