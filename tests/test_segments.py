@@ -125,7 +125,7 @@ def test_kmeans_without_rows(spark):
 
 
 def test_kmeans_tells_when_it_is_not_done(spark, caplog):
-    df = spark.range(100).selectExpr("cast(id * id as double) / 5000 as x")
+    df = spark.range(20_000).selectExpr("pow(id / 4000.0, 2) as x")
     km.kmeans(df, ["x"], max_iter=2)
     assert "1 groups still moved after 2 passes" in caplog.text
 
