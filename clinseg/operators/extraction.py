@@ -125,6 +125,19 @@ def _symptom_entries():
         F.lit("severity_score").alias("unit")))
 
 
+def answer_values(parsed: DataFrame) -> DataFrame:
+    """``parsed`` ok responses with ``answers``: ``field, value`` for each scalar field and for symptoms.
+
+    A value is what the feature row would hold, and null if there would be none.  That of symptoms is the sorted set of
+    their names as text.
+    """
+    rows = _scalar_entries("risk")
+    value = lambda name: F.get(F.filter(rows, lambda e: e["feature_name"] == name), F.lit(0))["feature_value"]
+    names = F.array_sort(F.array_distinct(F.transform(_symptom_entries(), lambda e: e["feature_name"])))
+    fields = [(name, value(name)) for _, _, name, _ in SCALAR_VOCABULARY] + [("symptoms", F.when(F.size(names) > 0, F.to_json(names)))]
+    return parsed.withColumn("answers", F.array(*(F.struct(F.lit(name).alias("field"), found.alias("value")) for name, found in fields)))
+
+
 def feature_rows_from_parsed(parsed: DataFrame, run_ts, extraction_method: str = "llm",
                              risk_type: str = "risk") -> DataFrame:
     """Scalar and symptom rows of parsed ok responses, with content-hashed ids.

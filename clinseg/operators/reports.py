@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinseg.functions.columns import round_half_even
+from clinseg.session import cut_lineage
 
 CLUSTERS = (0, 1, 2, 3)
 
@@ -149,16 +150,39 @@ def department_age_pivot(dept_labelled: DataFrame) -> DataFrame:
     return _department_pivot(dept_labelled, round_half_even(F.avg("age"), 1), "avg_age")
 
 
+def group_quantiles(values: DataFrame, keys: list, value: str, shares: list) -> DataFrame:
+    """Interpolated quantiles ``q0``, ``q1`` ... of ``value`` for each group of ``keys``, given each distinct value with its count ``n``.
+
+    The values are sorted over all tasks.  Each stretch of a group that lies in one task gets the number of rows before it, so
+    that every value knows its places among the group's sorted rows.  The values at the places around each quantile are then
+    picked by plain aggregation; no task holds a whole group, however many distinct values it has.
+    """
+    sorted_values = cut_lineage(values.select(*keys, value, "n").repartitionByRange(*keys, value).withColumn("part", F.spark_partition_id()))
+    before = Window.partitionBy(*keys).orderBy("part")
+    stretches = sorted_values.groupBy(*keys, "part").agg(F.sum("n").alias("rows")).select(
+        *keys, "part", (F.sum("rows").over(before) - F.col("rows")).alias("before"), F.sum("rows").over(Window.partitionBy(*keys)).alias("total"))
+    within = Window.partitionBy(*keys, "part").orderBy(value)
+    placed = sorted_values.join(stretches, [*keys, "part"]).withColumn("end", F.col("before") + F.sum("n").over(within)).withColumn("start", F.col("end") - F.col("n"))
+
+    def at(place):
+        return F.max(F.when((F.col("start") <= place) & (place < F.col("end")), F.col(value)))
+
+    place = [share * (F.col("total") - 1) for share in shares]
+    picked = placed.groupBy(*keys, "total").agg(*(at(f(p)).alias(f"{name}{i}") for i, p in enumerate(place) for name, f in (("low", F.floor), ("high", F.ceil))))
+    part = lambda p: p - F.floor(p)
+    return picked.select(*keys, *(
+        F.when(F.col(f"low{i}") == F.col(f"high{i}"), F.col(f"low{i}")).otherwise((1 - part(p)) * F.col(f"low{i}") + part(p) * F.col(f"high{i}")).alias(f"q{i}")
+        for i, p in enumerate(place)))
+
+
 def department_risk_boxplot(dept_labelled: DataFrame) -> DataFrame:
     """Interpolated quartiles of risk, whiskers within 1.5 IQR and outlier counts per department and cluster.
 
-    Equal risks are counted first, so that no group's rows meet in one task.
+    Equal risks are counted first.  Neither a group's rows nor its distinct risks meet in one task.
     """
     keys = ["department", "cluster"]
-    values = dept_labelled.groupBy(*keys, "risk_score").agg(F.count(F.lit(1)).alias("_n"))
-    q = values.groupBy(*keys).agg(
-        F.percentile("risk_score", [0.25, 0.5, 0.75], F.col("_n")).alias("_q")
-    ).select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    values = cut_lineage(dept_labelled.groupBy(*keys, "risk_score").agg(F.count(F.lit(1)).alias("n")))
+    q = group_quantiles(values, keys, "risk_score", [0.25, 0.5, 0.75]).toDF(*keys, "q1", "median", "q3")
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     x = F.col("risk_score")
@@ -166,8 +190,8 @@ def department_risk_boxplot(dept_labelled: DataFrame) -> DataFrame:
     agg = values.join(q, keys, "inner").groupBy(*keys, "q1", "median", "q3").agg(
         F.min(F.when(inside, x)).alias("whisker_lo"),
         F.max(F.when(inside, x)).alias("whisker_hi"),
-        F.sum(F.when(inside, 0).otherwise(F.col("_n"))).alias("n_outliers"),
-        F.sum("_n").alias("n"),
+        F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("n_outliers"),
+        F.sum("n").alias("n"),
     )
     return agg.select(*keys, "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers", "n")
 

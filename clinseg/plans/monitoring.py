@@ -1,12 +1,18 @@
-"""Jobs that watch the landing folder, the segments and the insured customers over time."""
+"""Jobs that watch the landing folder, the model, the segments and the customers over time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinseg.operators import labels as lb
+from clinseg.operators import trends as tr
+from clinseg.operators.extraction import parse_extraction
 from clinseg.operators.ingest import note_file_listing
-from clinseg.plans.segments import CLEAN_MATRIX_SQL, clean_matrix
+from clinseg.operators.matrix import feature_matrix
+from clinseg.plans.segments import (
+    CLEAN_MATRIX_SQL, FEATURE_MATRIX_SQL, STANDARDIZE_BY_DEPARTMENT_SQL, STANDARDIZE_SQL, clean_matrix,
+)
 from clinseg.sources.tables import Tables
 
 
@@ -65,6 +71,28 @@ def customer_risk_premiums(spark: SparkSession, tables_dir: str) -> DataFrame:
         "customer_id", "contracts", "total_premium", "total_benefit", F.coalesce("records", F.lit(0)).alias("records"), "avg_age", "avg_risk")
 
 
+def model_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a new model version answers like an old one, to judge a change before adopting it."""
+    return tr.model_version_comparison(parse_extraction(Tables(spark, tables_dir).model_response))
+
+
+def patient_risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose notes show a risk on several dates, with its change by year."""
+    t = Tables(spark, tables_dir)
+    risks = feature_matrix(t.health_record, t.health_feature).select("health_data_id", "risk_score")
+    return tr.patient_risk_trend(t.health_record.select("health_data_id", "customer_id", "collection_date").join(risks, "health_data_id"))
+
+
+def segment_inertia(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How tight the segments of past runs are on today's records, to compare runs and seeds."""
+    t = Tables(spark, tables_dir)
+    overall = lb.standardized_records(t.health_record, t.health_feature).withColumn("medical_department", F.lit(None).cast("string"))
+    departments = lb.standardized_departments(t.health_record, t.health_feature)
+    vectors = [rows.select(F.lit(scope).alias("scope"), "medical_department", "health_data_id", *lb.Z_COLUMNS)
+               for scope, rows in (("overall", overall), ("department", departments))]
+    return tr.segment_inertia(t.segment_assignment, t.segmentation_run, vectors[0].union(vectors[1]), lb.Z_COLUMNS)
+
+
 # Reference SQL (DuckDB dialect, tables as views named after them); tests compare the jobs with it.
 LANDING_CATALOG_DIFF_SQL = """
 WITH f AS (SELECT path, length / 1024.0 AS kb FROM note_files WHERE suffix(path, '.json')),
@@ -99,3 +127,28 @@ SELECT customer_id, count(*) AS contracts, sum(premium_amount) AS total_premium,
        (SELECT avg(m.risk_score) FROM health_record r JOIN ({CLEAN_MATRIX_SQL}) m USING (health_data_id) WHERE r.customer_id = c.customer_id) AS avg_risk
 FROM c GROUP BY customer_id
 """
+
+PATIENT_RISK_TREND_SQL = f"""
+WITH d AS (SELECT customer_id, collection_date AS day, avg(risk_score) AS risk
+           FROM health_record JOIN ({FEATURE_MATRIX_SQL}) m USING (health_data_id)
+           WHERE risk_score IS NOT NULL AND collection_date IS NOT NULL GROUP BY ALL)
+SELECT customer_id, count(*) AS dates, min(day) AS first_date, max(day) AS last_date,
+       arg_min(risk, day) AS first_risk, arg_max(risk, day) AS last_risk,
+       CASE WHEN abs(365 * regr_slope(risk, date_diff('day', DATE '1970-01-01', day))) < 1e-9 THEN 0
+            ELSE 365 * regr_slope(risk, date_diff('day', DATE '1970-01-01', day)) END AS slope_per_year
+FROM d GROUP BY customer_id HAVING count(*) > 1
+"""
+
+SEGMENT_INERTIA_SQL = f"""
+WITH l AS (SELECT run_id, scope, health_data_id, arg_max(cluster, assignment_id) AS cluster FROM segment_assignment GROUP BY ALL),
+v AS (SELECT 'overall' AS scope, NULL AS medical_department, health_data_id, z_age, z_risk, z_gender, z_department FROM ({STANDARDIZE_SQL}) s
+      UNION ALL SELECT 'department', medical_department, health_data_id, z_age, z_risk, z_gender, z_department FROM ({STANDARDIZE_BY_DEPARTMENT_SQL}) d),
+p AS (SELECT * FROM l JOIN v USING (scope, health_data_id)),
+m AS (SELECT run_id, scope, medical_department, cluster, count(*) AS n, avg(z_age) AS a, avg(z_risk) AS r, avg(z_gender) AS g, avg(z_department) AS d
+      FROM p GROUP BY ALL)
+SELECT run_id, started_at, seed, model_version, scope, m.medical_department, cluster, n,
+       (SELECT sum((z_age - a) ** 2 + (z_risk - r) ** 2 + (z_gender - g) ** 2 + (z_department - d) ** 2) FROM p
+        WHERE p.run_id = m.run_id AND p.scope = m.scope AND p.cluster = m.cluster
+          AND p.medical_department IS NOT DISTINCT FROM m.medical_department) AS inertia
+FROM m JOIN segmentation_run USING (run_id)
+"""

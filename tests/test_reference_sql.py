@@ -13,6 +13,8 @@ CASES = {
     "landing_catalog_diff": (monitoring.landing_catalog_diff, monitoring.LANDING_CATALOG_DIFF_SQL),
     "segment_migration": (monitoring.segment_migration, monitoring.SEGMENT_MIGRATION_SQL),
     "customer_risk_premiums": (monitoring.customer_risk_premiums, monitoring.CUSTOMER_RISK_PREMIUMS_SQL),
+    "patient_risk_trend": (monitoring.patient_risk_trend, monitoring.PATIENT_RISK_TREND_SQL),
+    "segment_inertia": (monitoring.segment_inertia, monitoring.SEGMENT_INERTIA_SQL),
     "corpus_scan": (catalog.corpus_scan, catalog.CORPUS_SCAN_SQL),
     "dedup_keep_first": (catalog.dedup_keep_first, catalog.DEDUP_KEEP_FIRST_SQL),
     "assign_customer_ids": (catalog.assign_customer_ids, catalog.ASSIGN_CUSTOMER_IDS_SQL),
