@@ -10,7 +10,7 @@ retried thousands of times costs one row per map task, not one hot group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinseg.functions.columns import hashed_id, json_scalar_text, json_truthy
@@ -138,6 +138,20 @@ def answer_values(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("answers", F.array(*(F.struct(F.lit(name).alias("field"), found.alias("value")) for name, found in fields)))
 
 
+def feature_entries(risk_type: str = "risk") -> Column:
+    """The distinct features of a parsed response as an array of type, name, value and unit."""
+    return F.array_distinct(F.concat(_scalar_entries(risk_type), _symptom_entries()))
+
+
+def _ids(entries: Column) -> Column:
+    return F.transform(entries, lambda e: hashed_id(F.col("health_data_id"), e["feature_type"], e["feature_name"], e["feature_value"]))
+
+
+def feature_ids() -> Column:
+    """The distinct ids of a parsed response's features."""
+    return F.array_distinct(_ids(feature_entries()))
+
+
 def feature_rows_from_parsed(parsed: DataFrame, run_ts, extraction_method: str = "llm",
                              risk_type: str = "risk") -> DataFrame:
     """Scalar and symptom rows of parsed ok responses, with content-hashed ids.
@@ -148,10 +162,7 @@ def feature_rows_from_parsed(parsed: DataFrame, run_ts, extraction_method: str =
     evaluation of the parse.
     """
     ok = parsed.filter(F.col("status") == "ok")
-    entries = F.array_distinct(F.concat(_scalar_entries(risk_type), _symptom_entries()))
-    ids = F.transform("entries", lambda e: hashed_id(
-        F.col("health_data_id"), e["feature_type"], e["feature_name"], e["feature_value"]))
-    named = ok.select("health_data_id", "model_version", entries.alias("entries")).withColumn("ids", ids)
+    named = ok.select("health_data_id", "model_version", feature_entries(risk_type).alias("entries")).withColumn("ids", _ids(F.col("entries")))
     first = F.filter(F.arrays_zip(F.col("ids").alias("feature_id"), F.col("entries").alias("entry")),
                      lambda e, i: F.array_position("ids", e["feature_id"]) == i + 1)
     rows = named.select("health_data_id", "model_version", F.inline(first)).select(
@@ -223,3 +234,15 @@ def stuck_notes(pending: DataFrame, responses: DataFrame, min_attempts: int = 1)
         F.max("requested_at").alias("last_at"),
     )
     return out.filter(F.col("attempts") >= min_attempts)
+
+
+def failed_notes(pending: DataFrame, records: DataFrame, responses: DataFrame) -> DataFrame:
+    """Pending notes of which no attempt gave a usable answer: their attempts, the times, and the last status and error."""
+    attempts = parse_extraction(responses.join(pending.select("health_data_id"), "health_data_id", "left_semi"), keep=("requested_at", "error"))
+    last = F.max_by(F.struct("status", "error"), F.struct("requested_at", "response_id"))
+    notes = attempts.groupBy("health_data_id").agg(
+        F.count_distinct("response_id").alias("attempts"), F.count_if(F.col("status") == "ok").alias("usable"),
+        F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"), last.alias("last"))
+    return notes.filter("usable = 0").join(records.select("health_data_id", "customer_id", "file_path"), "health_data_id").select(
+        "health_data_id", "customer_id", "file_path", "attempts", "first_at", "last_at", F.col("last.status").alias("last_status"),
+        F.coalesce("last.error", "last.status").alias("last_error"))

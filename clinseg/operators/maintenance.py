@@ -8,7 +8,7 @@ and deletes produce the surviving rows for a new snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinseg import schemas
@@ -64,6 +64,12 @@ def ensure_data_source(sources: DataFrame, source_id: str = NOTE_SOURCE_ID,
     return conform(row.join(sources.select("source_id"), "source_id", "left_anti"), schemas.DATA_SOURCE)
 
 
+def fits_table(entries: Column) -> Column:
+    """Whether an array of features (type, name, value) has any, and all are short enough to be stored."""
+    return (F.size(entries) > 0) & F.forall(entries, lambda e: F.coalesce(
+        (F.length(e["feature_name"]) <= 100) & (F.length(e["feature_value"]) <= 100) & (F.length(e["feature_type"]) <= 50), F.lit(True)))
+
+
 def feature_rejects(candidates: DataFrame) -> DataFrame:
     """Records whose candidate rows break a length rule, with the reason (whole record rejected)."""
     too_long = (

@@ -106,6 +106,40 @@ def department_overview(dept_matrix: DataFrame) -> DataFrame:
     )
 
 
+def summary_sums(records: DataFrame, features: DataFrame, risk_type: str = "risk", how: str = "left") -> DataFrame:
+    """What a customer's summary is made of, in sums that can be added up later.
+
+    ``symptom_count, risk_sum, risk_count, last_update`` and ``rows`` (all feature rows) for each ``customer_id``.  With ``how`` as
+    inner, only customers with feature rows get one.
+    """
+    ftype, risk = F.col("feature_type"), signed_number(F.col("feature_value"))
+    per_record = features.groupBy("health_data_id").agg(
+        F.count_if(ftype == "symptom").alias("symptom_count"),
+        F.sum(F.when(ftype == risk_type, risk)).alias("risk_sum"),
+        F.count(F.when(ftype == risk_type, risk)).alias("risk_count"),
+        F.max("created_timestamp").alias("last_update"),
+        F.count("*").alias("rows"),
+    )
+    joined = records.select("health_data_id", "customer_id").join(per_record, "health_data_id", how)
+    return _added(joined)
+
+
+def _added(sums: DataFrame) -> DataFrame:
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+    return sums.groupBy("customer_id").agg(
+        total("symptom_count"), F.sum("risk_sum").alias("risk_sum"), total("risk_count"), F.max("last_update").alias("last_update"), total("rows"))
+
+
+def merged_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored sums of all customers with new ones added."""
+    return _added(stored.unionByName(new))
+
+
+def summary_of(sums: DataFrame) -> DataFrame:
+    """Symptom rows, mean risk (null without any) and latest feature time of each customer."""
+    return sums.select("customer_id", "symptom_count", F.try_divide("risk_sum", "risk_count").alias("avg_risk_score"), "last_update")
+
+
 def patient_symptom_summary(records: DataFrame, features: DataFrame, risk_type: str = "risk") -> DataFrame:
     """Per customer over records left-joined to features.
 
@@ -113,16 +147,4 @@ def patient_symptom_summary(records: DataFrame, features: DataFrame, risk_type:
     reproduces the original view, whose mean was always null) and latest
     feature time.  Customers whose records have no features get 0, null, null.
     """
-    ftype = F.col("feature_type")
-    per_record = features.groupBy("health_data_id").agg(
-        F.count_if(ftype == "symptom").alias("symptoms"),
-        F.sum(F.when(ftype == risk_type, signed_number(F.col("feature_value")))).alias("risk_sum"),
-        F.count(F.when(ftype == risk_type, signed_number(F.col("feature_value")))).alias("risk_n"),
-        F.max("created_timestamp").alias("last_update"),
-    )
-    joined = records.select("health_data_id", "customer_id").join(per_record, "health_data_id", "left")
-    return joined.groupBy("customer_id").agg(
-        F.coalesce(F.sum("symptoms"), F.lit(0)).cast("bigint").alias("symptom_count"),
-        F.try_divide(F.sum("risk_sum"), F.sum("risk_n")).alias("avg_risk_score"),
-        F.max("last_update").alias("last_update"),
-    )
+    return summary_of(summary_sums(records, features, risk_type))

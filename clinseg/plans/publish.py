@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinseg.operators import labels as lb
+from clinseg.operators.extraction import failed_notes
 from clinseg.operators.kmeans import kmeans
+from clinseg.operators.lookups import pending_notes
 from clinseg.operators import matrix as mx
 from clinseg.operators import preprocess as pp
 from clinseg.operators import reports as rp
@@ -81,6 +83,17 @@ def publish_reports(spark: SparkSession, tables_dir: str, prefix: str | None = N
     return publish(spark, report_tables(labelled, dept), prefix, run_at).drop("error")
 
 
+def stuck_notes_report(spark: SparkSession, tables_dir: str, prefix: str | None = None, run_at: _dt.datetime | None = None) -> DataFrame:
+    """Publish the pending notes that failed every extraction attempt, and return the table as it was stored."""
+    t = Tables(spark, tables_dir)
+    notes = failed_notes(pending_notes(t.health_record, t.health_feature), t.health_record, t.model_response)
+    prefix = prefix or new_work_dir(spark, "stuck_notes_report") + "/reports"
+    report = publish(spark, {"stuck_notes": notes}, prefix, run_at).first()
+    if not report.ok:
+        raise RuntimeError(f"stuck_notes wasn't published: {report.error}")
+    return spark.read.parquet(report.path)
+
+
 def run_analytics(spark: SparkSession, tables_dir: str, prefix: str | None = None,
                   run_at: _dt.datetime | None = None) -> DataFrame:
     """The whole run: overall segmentation with label write-back, per-department segmentation,

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from clinseg.plans import catalog, extraction, lookups, monitoring, segments
+from clinseg.plans import catalog, extraction, lookups, monitoring, segments, summary
 
 CASES = {
     "landing_catalog_diff": (monitoring.landing_catalog_diff, monitoring.LANDING_CATALOG_DIFF_SQL),
@@ -15,6 +15,7 @@ CASES = {
     "customer_risk_premiums": (monitoring.customer_risk_premiums, monitoring.CUSTOMER_RISK_PREMIUMS_SQL),
     "patient_risk_trend": (monitoring.patient_risk_trend, monitoring.PATIENT_RISK_TREND_SQL),
     "segment_inertia": (monitoring.segment_inertia, monitoring.SEGMENT_INERTIA_SQL),
+    "patient_summary_refresh": (summary.patient_summary_refresh, summary.PATIENT_SUMMARY_REFRESH_SQL),
     "corpus_scan": (catalog.corpus_scan, catalog.CORPUS_SCAN_SQL),
     "dedup_keep_first": (catalog.dedup_keep_first, catalog.DEDUP_KEEP_FIRST_SQL),
     "assign_customer_ids": (catalog.assign_customer_ids, catalog.ASSIGN_CUSTOMER_IDS_SQL),
