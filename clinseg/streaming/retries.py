@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinseg import schemas
 from clinseg.operators import extraction as ex
 from clinseg.operators import maintenance as mt
 from clinseg.session import cut_lineage
 from clinseg.sources.tables import AppendableTable
 
+ANSWERS = "response_id long, health_data_id string, requested_at timestamp_ntz, model_version string, response string, error string"
 LOG = "health_data_id string, response_id long, requested_at timestamp_ntz, features int, error string"
 
 
@@ -77,7 +77,7 @@ def run_retries(spark: SparkSession, answers: str, checkpoint: str, pending: Dat
     ``pending`` are the notes to try, as they were when the log was begun; a restart gets the same ones.  Files have to arrive in the order of
     ``response_id`` for a note's features to come from its first usable answer.
     """
-    reader = spark.readStream.schema(schemas.TABLES["model_response"].schema)
+    reader = spark.readStream.schema(ANSWERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
