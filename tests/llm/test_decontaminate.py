@@ -44,10 +44,24 @@ def test_replaced_words_against_all_alignments(spark, documents):
     assert 20 < len(found) < 60
 
 
+def test_short_items_with_every_replacement(spark, documents):
+    items = [(size, " ".join(f"s{size}w{i}" for i in range(size))) for size in range(1, 12)]
+    texts = []
+    for _, item in items:
+        words = item.split()
+        for count in range(4):
+            for places in combinations(range(len(words)), count):
+                texts.append(" ".join("other" if i in places else x for i, x in enumerate(words)))
+        texts += [" ".join(words[cut:]) for cut in (1, 2, 3)] + [" ".join(words[:-cut]) + " on" for cut in (1, 2, 3)]
+    docs = [(i, text if i % 2 else f"before {text} after") for i, text in enumerate(texts)]
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_overlaps(documents(docs), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == plain_overlaps(docs, items)
+
+
 def test_more_passes_find_the_same(spark, documents, monkeypatch):
     items = [(i, " ".join(f"item{i}word{j}" for j in range(20))) for i in range(6)]
     docs = [(i, f"before {items[i][1]} after") for i in range(6)]
-    monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 2)
+    monkeypatch.setattr(decontaminate, "WORDS_PER_PASS", 40)
     rows = decontaminate.benchmark_overlaps(documents(docs), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted(map(tuple, rows)) == [(i, i, 20, 20, 1) for i in range(6)]
 
