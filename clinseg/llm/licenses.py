@@ -11,7 +11,7 @@ from clinseg.sources.tables import read_table
 GRAM = 3
 #: Words that may be added or lost within a template before its parts count as two places.
 MOST_GAP = 4
-#: Share of a template's word triples that a place has to show.
+#: Share of a template's words that a place has to show in unchanged runs of ``GRAM`` or more.
 LEAST_SHARE = 0.8
 
 #: Short phrases that name a licence; they have to be there word for word.
@@ -62,10 +62,11 @@ def license_places(docs: DataFrame) -> DataFrame:
     a place has one row with nulls.
 
     All word triples of a text are joined to the places of the same triples in the templates.  Triples of one copy of
-    a template lie on one diagonal, which is their place in the text less that in the template.  Diagonals that are
-    no more than ``MOST_GAP`` words apart are one place, with a few words added or lost.  A place counts if it shows
-    ``LEAST_SHARE`` of the template's triples within a stretch not much longer than the template; a phrase needs all on
-    one diagonal.
+    a template lie on one diagonal, which is their place in the text less that in the template.  In the order of the text,
+    a diagonal goes on with the place before it if it is no more than ``MOST_GAP`` words off and goes on in the template too;
+    then a few words were added or lost.  Where the template begins anew, so does a place.  A place counts if it shows
+    ``LEAST_SHARE`` of the template's words within a stretch not much longer than the template; a phrase needs all on
+    one diagonal.  Of templates that overlap in the text, as variants of one licence do, the one with the best share counts.
     """
     known = [(i, label, text, True) for i, (label, text) in enumerate(PHRASES.items())]
     known += [(i, label, text, False) for i, (label, text) in enumerate(TEMPLATES, len(known))]
@@ -81,22 +82,37 @@ def license_places(docs: DataFrame) -> DataFrame:
         .groupBy("doc", "template", (F.col("at") - F.col("template_at")).alias("diagonal"))
         .agg(F.collect_set("template_at").alias("seen"))
     )
-    row = Window.partitionBy("doc", "template").orderBy("diagonal")
-    apart = F.col("template.phrase") | (F.col("diagonal") - F.lag("diagonal").over(row) > MOST_GAP)
+    first, last = F.array_min("seen"), F.array_max("seen")
+    row = Window.partitionBy("doc", "template").orderBy(F.col("diagonal") + first, "diagonal")
+    apart = F.col("template.phrase") | (F.abs(F.col("diagonal") - F.lag("diagonal").over(row)) > MOST_GAP) | (first <= F.lag(last).over(row))
     merged = (
         votes.withColumn("place", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(row))
         .groupBy("doc", "template", "place")
         .agg(
             F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"),
-            F.min(F.col("diagonal") + F.array_min("seen")).alias("first_word"),
-            F.max(F.col("diagonal") + F.array_max("seen") + GRAM - 1).alias("last_word"),
+            F.min(F.col("diagonal") + first).alias("first_word"),
+            F.max(F.col("diagonal") + last + GRAM - 1).alias("last_word"),
         )
     )
-    share = F.size("seen") / F.col("template.triples")
-    long_enough = F.when(F.col("template.phrase"), share == 1).otherwise(
-        (share >= LEAST_SHARE) & (F.col("last_word") - F.col("first_word") + 1 <= F.col("template.triples") + GRAM - 1 + 2 * MOST_GAP)
+    phrase, size = F.col("template.phrase"), F.col("template.triples") + GRAM - 1
+    shown = F.size(F.array_distinct(F.flatten(F.transform("seen", lambda x: F.sequence(x, x + GRAM - 1)))))
+    length = F.col("last_word") - F.col("first_word") + 1
+    counts = F.when(phrase, F.size("seen") == F.col("template.triples")).otherwise((shown >= LEAST_SHARE * size) & (length <= size + 2 * MOST_GAP))
+    places = merged.select("doc", "template", F.when(counts, F.struct("first_word", "last_word", (shown / size).alias("share"), shown.alias("shown"))).alias("place"))
+    return _best_of_overlapping(places)
+
+
+def _best_of_overlapping(places: DataFrame) -> DataFrame:
+    """Keep one template of each stretch that overlapping ones cover; phrases and documents without a place stay."""
+    kind = F.coalesce(F.col("template.phrase") | F.col("place").isNull(), F.lit(True)).alias("stays")
+    in_text = Window.partitionBy("doc", "stays").orderBy("place.first_word", "template")
+    before = F.max("place.last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    anew = F.coalesce(F.col("place.first_word") > before, F.lit(True)).cast("int")
+    best = Window.partitionBy("doc", "stays", "stretch").orderBy(F.desc("place.share"), F.desc("place.shown"), "template")
+    return (
+        places.select("*", kind).withColumn("anew", anew).withColumn("stretch", F.sum("anew").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("rank", F.row_number().over(best)).filter("stays or rank = 1").select("doc", "template", "place")
     )
-    return merged.select("doc", "template", F.when(long_enough, F.struct("first_word", "last_word", share.alias("share"))).alias("place"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

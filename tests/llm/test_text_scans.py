@@ -89,6 +89,27 @@ def test_license_places(spark, documents):
     assert licenses.scan_licenses(documents([])).count() == 0
 
 
+def test_every_template_is_told_from_its_variants(spark, documents):
+    changed, wanted = [], []
+    for label, text in licenses.TEMPLATES:
+        words = text.split()
+        versions = [words, ["before", *words, "after"]]
+        if len(words) > 9:
+            versions += [[*words[:i], "changed", *words[i + 1 :]] for i in range(3, len(words) - 3) if label not in ("cc-by-sa", "cc-by-nc", "lgpl", "gpl")]
+            versions += [[*words[:4], "one", "two", *words[4:]], [*words[:3], *words[4:]]]
+        changed += [" ".join(x) for x in versions]
+        wanted += [label] * len(versions)
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(list(enumerate(changed)))).collect()}
+    assert {i: (changed[i], x) for i, x in found.items() if x != wanted[i]} == {}
+
+
+def test_repeated_notices_are_places_of_their_own(spark, documents):
+    rows = [(i, "All rights reserved. " * i + "x") for i in range(9)] + [(10 + i, "All rights reserved by me\n" * i) for i in range(9)]
+    rows += [(20, "Under the Creative Commons Attribution 3.0 International License, this work is licensed under a Creative Commons Attribution 3.0 International License.")]
+    places = licenses.license_places(documents(rows)).filter("place is not null").groupBy("doc.doc_id", "template.label").count().collect()
+    assert {(x.doc_id, x.label): x["count"] for x in places} == {(i + j, "all-rights-reserved"): i for i in range(1, 9) for j in (0, 10)} | {(20, "cc-by"): 1}
+
+
 def test_conversations_from_quotes(spark):
     messages = [
         (1, "Shall we meet?\nOn Monday?"),
