@@ -68,3 +68,25 @@ def segment_inertia(assignments: DataFrame, runs: DataFrame, vectors: DataFrame,
     return sums.join(F.broadcast(runs), "run_id").select(
         "run_id", "started_at", "seed", "model_version", "scope", "medical_department", "cluster", "n",
         F.when(F.col("inertia") < _NOTHING, 0.0).otherwise(F.col("inertia")).alias("inertia"))
+
+
+def extraction_accuracy(parsed: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """How often answers agree with what clinicians found in the same notes, field by field.
+
+    ``parsed`` are parsed responses whose ``health_data_id`` is that of ``reviewed``, one for each note; ``reviewed`` has the fields by
+    name and ``symptoms`` as an array.  ``expected`` values were found by the reviewers and ``answered`` ones by the model, ``correct`` by both.
+    Each symptom counts as a value.  Case and outer spaces don't matter.
+    """
+    fields = ("age", "gender", "height", "weight", "primary_diagnosis", "medical_department")
+    plain = lambda value: F.nullif(F.lower(F.trim(value)), F.lit(""))
+    said = lambda value: F.coalesce(F.filter(F.array(plain(value)), lambda x: x.isNotNull()), F.array().cast("array<string>"))
+    names = F.coalesce(F.array_distinct(F.transform("symptoms", lambda x: F.replace(plain(x), F.lit(" "), F.lit("_")))), F.array().cast("array<string>"))
+    truth = [F.struct(F.lit(x).alias("field"), said(F.col(x)).alias("expected")) for x in fields] + [F.struct(F.lit("symptoms").alias("field"), names.alias("expected"))]
+    symptoms = F.coalesce(F.from_json("a.value", "array<string>"), F.array().cast("array<string>"))
+    found = answer_values(parsed.filter("status = 'ok'")).select("health_data_id", F.explode("answers").alias("a")).select(
+        "health_data_id", "a.field", F.when(F.col("a.field") == "symptoms", symptoms).otherwise(said(F.col("a.value"))).alias("answered"))
+    both = reviewed.select("health_data_id", F.inline(F.array(*truth))).join(found, ["health_data_id", "field"], "left")
+    sums = both.groupBy("field").agg(
+        F.count("*").alias("notes"), F.sum(F.size("expected")).alias("expected"), F.sum(F.coalesce(F.size("answered"), F.lit(0))).alias("answered"),
+        F.sum(F.coalesce(F.size(F.array_intersect("expected", "answered")), F.lit(0))).alias("correct"))
+    return sums.select("*", F.try_divide("correct", "answered").alias("precision"), F.try_divide("correct", "expected").alias("recall"))

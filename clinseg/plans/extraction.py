@@ -10,6 +10,7 @@ from clinseg.operators import inference as inf
 from clinseg.operators import ingest as ig
 from clinseg.operators import lookups as lk
 from clinseg.operators import maintenance as mt
+from clinseg.operators import trends as tr
 from clinseg.session import cut_lineage, new_work_dir, now_ts
 from clinseg.sources import notes as nt
 from clinseg.sources.sinks import write_table
@@ -132,6 +133,15 @@ def ask_model(notes: DataFrame, work: str, run_ts, client_factory=None, model_ve
                        f"{work}/model_response")
 
 
+def extraction_accuracy(spark: SparkSession, tables_dir: str, client_factory=None, model_version: str | None = None) -> DataFrame:
+    """Ask the model, or the offline rules, about the notes that clinicians reviewed, and compare the answers with what they found."""
+    notes = Tables(spark, tables_dir).reviewed_note.filter("reviewed_at is not null").select(
+        F.col("note_id").cast("string").alias("health_data_id"), F.coalesce("note", F.lit("")).alias("text"),
+        F.col("diagnosis").alias("primary_diagnosis"), "age", "gender", "height", "weight", "medical_department", "symptoms")
+    answers = ask_model(notes.select("health_data_id", "text"), new_work_dir(spark, "extraction_accuracy"), now_ts(), client_factory, model_version)
+    return tr.extraction_accuracy(ex.parse_extraction(answers), notes)
+
+
 def extract_note_features(spark: SparkSession, tables_dir: str, run_ts=None, limit=None, store: str | None = None,
                           client_factory=None, model_version: str | None = None) -> DataFrame:
     """Incremental extraction: readable pending notes -> stored answers -> appended feature rows.

@@ -7,7 +7,7 @@ import pytest
 
 from clinseg.operators import trends
 from clinseg.operators.extraction import parse_extraction
-from clinseg.plans import monitoring
+from clinseg.plans import extraction, monitoring
 
 
 def answers(response):
@@ -84,3 +84,29 @@ def test_inertia(spark):
 def test_comparison_reads_the_tables(spark, sf):
     for row in monitoring.model_version_comparison(spark, sf).collect():
         assert row.version_a < row.version_b and row.records == row.same + row.different + row.only_a + row.only_b + row.neither
+
+
+def test_accuracy_counts_values(spark, tmp_path):
+    def echo():
+        return lambda prompts: [x.split("Note:\n", 1)[1] for x in prompts]
+
+    # made-up notes that are their own answers
+    answer = lambda **fields: json.dumps(fields)
+    notes = [
+        (1, answer(Age=40, Gender="Male", symptoms={"Chest pain": 0.5, "cough": None}), dt.datetime(2024, 1, 1), "40", "male", ["chest pain", "fever"]),
+        (2, answer(Age=41), dt.datetime(2024, 1, 1), "14", None, []),
+        (3, "no answer", dt.datetime(2024, 1, 1), "7", "female", None),
+        (4, answer(Age=9), None, None, None, None),
+    ]
+    rows = [(i, note, at, age, gender, None, None, symptoms, None, None) for i, note, at, age, gender, symptoms in notes]
+    spark.createDataFrame(rows, "note_id long, note string, reviewed_at timestamp_ntz, age string, gender string, height string, weight string, "
+                          "symptoms array<string>, diagnosis string, medical_department string").write.parquet(f"{tmp_path}/reviewed_note.parquet")
+    found = {x.field: (x.notes, x.expected, x.answered, x.correct) for x in extraction.extraction_accuracy(spark, str(tmp_path), echo, "echo").collect()}
+    assert found["age"] == (3, 3, 2, 1) and found["gender"] == (3, 2, 1, 1) and found["symptoms"] == (3, 2, 2, 1) and found["height"] == (3, 0, 0, 0)
+
+
+def test_offline_rules_are_scored(spark, sf):
+    found = {x.field: x for x in extraction.extraction_accuracy(spark, sf).collect()}
+    print({k: (round(v.precision or 0, 2), round(v.recall or 0, 2)) for k, v in found.items()})
+    assert set(found) == {"age", "gender", "height", "weight", "primary_diagnosis", "medical_department", "symptoms"}
+    assert all(0 <= x.correct <= min(x.expected, x.answered) for x in found.values()) and found["age"].correct > 0
