@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinseg.operators.extraction import answer_values
+from clinseg.session import cut_lineage, new_work_dir
+from clinseg.sources.sinks import write_table
 
 #: Differences below this are rounding.
 _NOTHING = 1e-9
@@ -70,6 +72,55 @@ def segment_inertia(assignments: DataFrame, runs: DataFrame, vectors: DataFrame,
         F.when(F.col("inertia") < _NOTHING, 0.0).otherwise(F.col("inertia")).alias("inertia"))
 
 
+def segment_new_records(assignments: DataFrame, runs: DataFrame, vectors: DataFrame, columns) -> DataFrame:
+    """Each run's unlabelled records in the segment whose mean is nearest, with the distance to it.
+
+    ``vectors`` has ``health_data_id`` and the numbers in ``columns``.  Only labels over all records count, and of a record's labels in a run the
+    last.  The driver gets the ids of the runs; their few means join by a written table, whose size Spark knows.
+    """
+    spark, vectors = vectors.sparkSession, cut_lineage(vectors.select("health_data_id", *columns))
+    known = assignments.filter("scope = 'overall'").join(F.broadcast(runs.select("run_id").distinct()), "run_id", "left_semi")
+    labels = cut_lineage(known.groupBy("run_id", "health_data_id").agg(F.max_by("cluster", "assignment_id").alias("cluster")))
+    means = labels.join(vectors, "health_data_id").groupBy("run_id", "cluster").agg(F.array(*(F.avg(c) for c in columns)).alias("mean"))
+    segments = write_table(means.groupBy("run_id").agg(F.collect_list(F.struct("cluster", "mean")).alias("segments")), new_work_dir(spark, "segment_means"))
+    run_ids = F.array(*(F.lit(x.run_id) for x in segments.select("run_id").collect())).cast("array<string>")
+    labelled = labels.groupBy("health_data_id").agg(F.collect_set("run_id").alias("labelled"))
+    others = F.array_except(run_ids, F.coalesce("labelled", F.array().cast("array<string>")))
+    vector = F.array(*columns)
+
+    def distance(segment):
+        squares = F.zip_with(vector, segment.mean, lambda x, y: (x - y) * (x - y))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+
+    # rounded first, so that ties don't hang on the order in which means were summed
+    nearest = F.array_min(F.transform("segments", lambda x: F.struct(F.round(distance(x), 9).alias("rounded"), x.cluster.alias("cluster"), distance(x).alias("distance"))))
+    return (
+        vectors.join(labelled, "health_data_id", "left").select("health_data_id", *columns, F.explode(others).alias("run_id"))
+        .join(segments, "run_id").select("run_id", "health_data_id", nearest.alias("nearest"))
+        .select("run_id", "health_data_id", "nearest.cluster", "nearest.distance")
+    )
+
+
+def symptom_pairs(features: DataFrame, risks: DataFrame) -> DataFrame:
+    """Symptoms that occur in the same record: in how many, how much more often than by chance, and the mean risk there.
+
+    ``risks`` has ``health_data_id, risk_score`` for every record that counts.  Records with the same symptoms are added up before pairs are
+    made.  A record's set is no longer than the list of symptom names in use, so it gives no more pairs than the result may have.
+    """
+    given = features.filter("feature_type = 'symptom' and feature_name is not null")
+    sets = given.groupBy("health_data_id").agg(F.array_sort(F.collect_set("feature_name")).alias("symptoms"))
+    counted = cut_lineage(sets.join(risks, "health_data_id").groupBy("symptoms").agg(F.count("*").alias("n"), F.sum("risk_score").alias("risk"), F.count("risk_score").alias("risks")))
+    total = counted.agg(F.sum("n")).first()[0]
+    single = counted.select(F.explode("symptoms").alias("symptom"), "n").groupBy("symptom").agg(F.sum("n").alias("n"))
+    single = write_table(single, new_work_dir(features.sparkSession, "symptom_counts"))
+    first = counted.select("*", F.posexplode("symptoms").alias("place", "symptom_a"))
+    pairs = first.select("symptom_a", F.explode(F.slice("symptoms", F.col("place") + 2, F.size("symptoms"))).alias("symptom_b"), "n", "risk", "risks")
+    sums = pairs.groupBy("symptom_a", "symptom_b").agg(F.sum("n").alias("records"), F.try_divide(F.sum("risk"), F.sum("risks")).alias("avg_risk"))
+    count = lambda side: single.select(F.col("symptom").alias(f"symptom_{side}"), F.col("n").alias(f"n_{side}"))
+    lift = F.col("records") * F.lit(total).cast("double") / (F.col("n_a").cast("double") * F.col("n_b"))
+    return sums.join(count("a"), "symptom_a").join(count("b"), "symptom_b").select("symptom_a", "symptom_b", "records", lift.alias("lift"), "avg_risk")
+
+
 def extraction_accuracy(parsed: DataFrame, reviewed: DataFrame) -> DataFrame:
     """How often answers agree with what clinicians found in the same notes, field by field.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clinseg.operators import labels as lb
 from clinseg.operators import trends as tr
+from clinseg.operators import underwriting as uw
 from clinseg.operators.extraction import parse_extraction
 from clinseg.operators.ingest import note_file_listing
 from clinseg.operators.matrix import feature_matrix
@@ -93,6 +94,30 @@ def segment_inertia(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.segment_inertia(t.segment_assignment, t.segmentation_run, vectors[0].union(vectors[1]), lb.Z_COLUMNS)
 
 
+def segment_new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A segment for each record that a past run has not labelled, without clustering anew."""
+    t = Tables(spark, tables_dir)
+    return tr.segment_new_records(t.segment_assignment, t.segmentation_run, lb.standardized_records(t.health_record, t.health_feature), lb.Z_COLUMNS)
+
+
+def symptom_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which symptoms come together, and how high the risk is then."""
+    t = Tables(spark, tables_dir)
+    return tr.symptom_pairs(t.health_feature, feature_matrix(t.health_record, t.health_feature).select("health_data_id", "risk_score"))
+
+
+def underwriting_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the customer's notes said when each contract was issued, so that pricing is judged without hindsight."""
+    t = Tables(spark, tables_dir)
+    notes = t.health_record.select("health_data_id", "customer_id", "collection_date").join(clean_matrix(spark, tables_dir), "health_data_id")
+    return uw.underwriting_snapshot(t.insurance_contract, notes)
+
+
+def risk_based_premiums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contracts with the premium that the age and risk known at their issue speak for."""
+    return uw.risk_based_premiums(Tables(spark, tables_dir).insurance_contract, underwriting_snapshot(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect, tables as views named after them); tests compare the jobs with it.
 LANDING_CATALOG_DIFF_SQL = """
 WITH f AS (SELECT path, length / 1024.0 AS kb FROM note_files WHERE suffix(path, '.json')),
@@ -152,3 +177,48 @@ SELECT run_id, started_at, seed, model_version, scope, m.medical_department, clu
           AND p.medical_department IS NOT DISTINCT FROM m.medical_department) AS inertia
 FROM m JOIN segmentation_run USING (run_id)
 """
+
+SEGMENT_NEW_RECORDS_SQL = f"""
+WITH l AS (SELECT run_id, health_data_id, arg_max(cluster, assignment_id) AS cluster
+           FROM segment_assignment JOIN segmentation_run USING (run_id) WHERE scope = 'overall' GROUP BY ALL),
+v AS MATERIALIZED ({STANDARDIZE_SQL}),
+c AS (SELECT run_id, cluster, avg(z_age) AS a, avg(z_risk) AS r, avg(z_gender) AS g, avg(z_department) AS d
+      FROM l JOIN v USING (health_data_id) GROUP BY ALL),
+p AS (SELECT run_id, v.health_data_id, cluster, sqrt((z_age - a) ** 2 + (z_risk - r) ** 2 + (z_gender - g) ** 2 + (z_department - d) ** 2) AS distance
+      FROM c, v WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.run_id = c.run_id AND l.health_data_id = v.health_data_id))
+SELECT run_id, health_data_id, arg_min(cluster, (round(distance, 9), cluster)) AS cluster, min(distance) AS distance FROM p GROUP BY ALL
+"""
+
+SYMPTOM_PAIRS_SQL = f"""
+WITH s AS (SELECT DISTINCT health_data_id, feature_name AS symptom, risk_score FROM health_feature JOIN ({FEATURE_MATRIX_SQL}) m USING (health_data_id)
+           WHERE feature_type = 'symptom' AND feature_name IS NOT NULL),
+n AS (SELECT symptom, count(*) AS n FROM s GROUP BY symptom)
+SELECT a.symptom AS symptom_a, b.symptom AS symptom_b, count(*) AS records,
+       count(*) * (SELECT count(DISTINCT health_data_id) FROM s) / any_value(x.n * y.n) AS lift, avg(a.risk_score) AS avg_risk
+FROM s a JOIN s b ON a.health_data_id = b.health_data_id AND a.symptom < b.symptom
+JOIN n x ON x.symptom = a.symptom JOIN n y ON y.symptom = b.symptom GROUP BY a.symptom, b.symptom
+"""
+
+UNDERWRITING_SNAPSHOT_SQL = f"""
+WITH c AS (SELECT DISTINCT contract_id, customer_id, issue_date FROM insurance_contract),
+k AS (SELECT contract_id, collection_date AS day, m.age, m.risk_score FROM c JOIN health_record r USING (customer_id) JOIN ({CLEAN_MATRIX_SQL}) m USING (health_data_id)
+      WHERE collection_date <= issue_date),
+l AS (SELECT contract_id, count(*) AS notes, max(day) AS note_date FROM k GROUP BY contract_id)
+SELECT contract_id, customer_id, issue_date, coalesce(notes, 0) AS notes, note_date,
+       (SELECT avg(age) FROM k WHERE k.contract_id = c.contract_id AND day = note_date) AS age,
+       (SELECT avg(risk_score) FROM k WHERE k.contract_id = c.contract_id AND day = note_date) AS risk_score,
+       date_diff('day', note_date, issue_date) AS days_old
+FROM c LEFT JOIN l USING (contract_id)
+"""
+
+RISK_BASED_PREMIUMS_SQL = f"""
+WITH t AS (SELECT DISTINCT contract_id, lower(contract_type) AS contract_type, premium_amount FROM insurance_contract WHERE contract_type IS NOT NULL),
+r AS MATERIALIZED (SELECT * FROM t JOIN ({UNDERWRITING_SNAPSHOT_SQL}) s USING (contract_id) WHERE age IS NOT NULL),
+f AS (SELECT contract_type, count(*) AS n, avg(age) AS ma, avg(risk_score) AS mr, avg(premium_amount) AS mp, var_pop(age) AS aa, var_pop(risk_score) AS rr,
+             covar_pop(age, risk_score) AS ar, covar_pop(age, premium_amount) AS ap, covar_pop(risk_score, premium_amount) AS rp
+      FROM r WHERE premium_amount >= 0 GROUP BY contract_type)
+SELECT contract_id, contract_type, premium_amount, coalesce(n, 0) AS fitted,
+       CASE WHEN n >= 10 AND aa * rr - ar * ar > 1e-10 * aa * rr
+            THEN mp + ((ap * rr - rp * ar) * (age - ma) + (rp * aa - ap * ar) * (risk_score - mr)) / (aa * rr - ar * ar) END AS expected_premium
+FROM r LEFT JOIN f USING (contract_type)
+"""

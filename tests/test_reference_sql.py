@@ -15,6 +15,10 @@ CASES = {
     "customer_risk_premiums": (monitoring.customer_risk_premiums, monitoring.CUSTOMER_RISK_PREMIUMS_SQL),
     "patient_risk_trend": (monitoring.patient_risk_trend, monitoring.PATIENT_RISK_TREND_SQL),
     "segment_inertia": (monitoring.segment_inertia, monitoring.SEGMENT_INERTIA_SQL),
+    "segment_new_records": (monitoring.segment_new_records, monitoring.SEGMENT_NEW_RECORDS_SQL),
+    "symptom_pairs": (monitoring.symptom_pairs, monitoring.SYMPTOM_PAIRS_SQL),
+    "underwriting_snapshot": (monitoring.underwriting_snapshot, monitoring.UNDERWRITING_SNAPSHOT_SQL),
+    "risk_based_premiums": (monitoring.risk_based_premiums, monitoring.RISK_BASED_PREMIUMS_SQL),
     "patient_summary_refresh": (summary.patient_summary_refresh, summary.PATIENT_SUMMARY_REFRESH_SQL),
     "corpus_scan": (catalog.corpus_scan, catalog.CORPUS_SCAN_SQL),
     "dedup_keep_first": (catalog.dedup_keep_first, catalog.DEDUP_KEEP_FIRST_SQL),
