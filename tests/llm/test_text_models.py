@@ -1,8 +1,10 @@
 """Models on small texts made up for the tests; words and credentials are invented."""
 
 import random
+import re
 
 import numpy as np
+import pytest
 
 from clinseg.llm import quality_rules, resampling, secrets, toxicity
 
@@ -43,16 +45,57 @@ def test_drop_toxic_keeps_the_rest(spark, documents):
     assert toxicity.drop_toxic(documents([]), labels).count() == 0
 
 
-def test_tagger_finds_what_patterns_miss():
+@pytest.fixture(scope="module")
+def tagger():
+    """Fitted on texts of invented words, with made-up tokens and phone numbers."""
     draw = random.Random(3)
-    value = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
-    texts = [f"{calm(draw, 8)} token = \"{value(32)}\" {calm(draw, 5)} call 4155550{draw.randrange(100, 999)} now" for _ in range(200)]
-    found = [(run.features, secrets.tags_of(run, secrets.fixed_spans(x))) for x in texts for run in secrets.token_runs(x)]
-    tagger = secrets.SecretTagger.fit([x[0] for x in found], [x[1] for x in found])
-    text = "note = \"" + value(11).upper() + "9" + value(11) + "\" and call 4155550123 now"
-    assert [x[0] for x in secrets.secret_spans(text.replace("note", "passkey"), tagger)] in (["learned"], [])
-    assert not tagger.spans("please call 4155550777 now")
-    assert secrets.SecretTagger.fit([[["bias"]]], [[0]]) is None
+    value = lambda: "".join(draw.choices("0123456789abcdef", k=32))
+    return secrets.fit_on_texts([f'{calm(draw)} token = "{value()}" {calm(draw, 5)} call 4155550{draw.randrange(100, 999)} now' for _ in range(300)])
+
+
+def test_tagger_finds_what_patterns_miss(tagger):
+    # made-up credentials
+    for text, secret in (("my passphrase CorrectHorseBattery works", "CorrectHorseBattery"), ("the pwd is hunter2 and so on", "hunter2"), ("Bearer eyJhbGciOiJIUzI1NiJ9 was sent", "eyJhbGciOiJIUzI1NiJ9")):
+        assert not secrets.fixed_spans(text)
+        assert [text[start:end] for _, start, end in secrets.secret_spans(text, tagger)] == [secret]
+    for text in ("please call 4155550777 now", "the token is valid until monday", "open the password reset page", "", None):
+        assert secrets.secret_spans(text, tagger) == []
+
+
+def test_tagger_on_held_out_texts(tagger):
+    draw, found, wrong = random.Random(5), 0, 0
+    for _ in range(300):
+        text, (_, start, end) = secrets.with_made_up_secret(calm(draw), draw)
+        spans = secrets.secret_spans(text, tagger)
+        found += any(low <= start and end <= high for _, low, high in spans)
+        wrong += sum(high <= start or end <= low for _, low, high in spans)
+    assert found >= 270 and wrong <= 6
+
+
+def test_fixed_secrets_against_plain_patterns():
+    draw = random.Random(7)
+    pieces = ["password", "PassWD", "token", "api_key", "APIKEY", '"', "'", " ", ":", "=", "AKIA", "A1B2" * 4, "0af" * 8, "abcdef", "x.y", "é", "\n", "Secret"]
+    kinds = {
+        "assign": (r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+        "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    }
+    for _ in range(3000):
+        text = "".join(draw.choices(pieces, k=draw.randint(0, 14)))
+        plain = [(kind, *m.span()) for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m)]
+        assert secrets.fixed_spans(text) == plain
+
+
+def test_secrets_of_odd_documents(spark, tmp_path, documents):
+    # made-up credentials; repeated rows, null ids and texts, a long text and one with nothing but a secret
+    rows = [(1, "the pwd is hunter2 now"), (1, "the pwd is hunter2 now"), (2, None), (None, ""), (3, calm(random.Random(1), 30000) + " passphrase CorrectHorseBattery"), (4, "AKIA" + "B" * 16)]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {x.doc_id: x for x in secrets.document_secrets(spark, str(tmp_path)).collect()}
+    assert set(found) == {1, 2, 3, 4, None} and found[2].spans == found[None].spans == ""
+    assert found[4].spans == "access:0:20" and found[4].n_access == 1
+    assert secrets.document_secrets(spark, str(tmp_path)).count() == len(rows)
+    documents([]).write.parquet(f"{tmp_path}/empty/documents.parquet")
+    assert secrets.document_secrets(spark, f"{tmp_path}/empty").count() == 0
 
 
 def test_viterbi_finds_the_best_of_all_taggings():
