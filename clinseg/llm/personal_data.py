@@ -144,36 +144,25 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id, base, spans`` for every row of ``docs`` (``doc_id, text``): what the patterns find, and that with terms.
+    """``doc_id, base, spans, clean`` for every row of ``docs`` (``doc_id, text``).
 
-    Both are arrays as ``personal_spans`` gives them; places count characters from 0 and ends are exclusive.  A term
-    is a word that gives away personal data of the same document.  Null and empty texts have empty arrays.
+    ``base`` is what the patterns find and ``spans`` that with terms, as arrays like those of ``personal_spans``; places count characters
+    from 0 and ends are exclusive.  A term is a word that gives away personal data of the same text.  ``clean`` is the text without
+    any of them.  Null and empty texts have empty arrays and stay as they are.
     """
-    rows = docs.select("doc_id", "text")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     around = lambda x: F.concat_ws(
         " | ", F.substring("text", F.greatest(x.start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(x.start, F.lit(CONTEXT_CHARS))), F.substring("text", x.end + 1, F.lit(CONTEXT_CHARS))
     )
-    found = cut_lineage(
-        rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", personal_spans(F.col("text")).alias("base")).select(
-            "doc_id", "text_hash", "base", F.transform("base", lambda x: F.struct(x.value.alias("value"), around(x).alias("context"))).alias("mentions")
-        )
-    )
-    mentions = found.select("doc_id", "text_hash", F.inline("mentions"))
-    telling = cut_lineage(
-        mentions.join(disclosing_terms(rows, mentions), "value").groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
-    )
+    based = rows.withColumn("base", personal_spans(F.col("text")))
+    mentions = cut_lineage(based.select("text_hash", F.inline(F.transform("base", lambda x: F.struct(x.value.alias("value"), around(x).alias("context"))))))
+    telling = cut_lineage(mentions.join(disclosing_terms(rows, mentions), "value").groupBy("text_hash").agg(F.collect_set("term").alias("terms")))
     places = F.filter(pattern_spans(F.col("text"), _WORD), lambda x: F.array_contains("terms", F.lower(x.value)))
-    terms = (
-        rows.withColumn("text_hash", F.xxhash64("text"))
-        .join(broadcast_if_small(telling), ["doc_id", "text_hash"])
-        .select("doc_id", "text_hash", _ranked(places, KINDS.index("term")).alias("places"))
-        .dropDuplicates(["doc_id", "text_hash"])
-    )
     # a word within an address or number is covered by it
-    free = F.filter("places", lambda x: ~F.exists("base", lambda y: (x.start < y.end) & (y.start < x.end)))
-    return found.join(terms, ["doc_id", "text_hash"], "left").select(
-        "doc_id", "base", F.when(F.col("places").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", free))).alias("spans")
-    )
+    free = F.filter(_ranked(places, KINDS.index("term")), lambda x: ~F.exists("base", lambda y: (x.start < y.end) & (y.start < x.end)))
+    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", free)))
+    found = based.join(broadcast_if_small(telling), "text_hash", "left").select("doc_id", "text", "base", spans.alias("spans"))
+    return found.select("doc_id", "base", "spans", F.when(F.size("spans") > 0, sanitised(F.col("text"), F.col("spans"))).otherwise(F.col("text")).alias("clean"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:
@@ -190,8 +179,9 @@ def sanitised(text: Column, spans: Column) -> Column:
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number and places of personal data in every document."""
+    """Number and places of personal data in every document, and the hash of its text without them (null for a null text)."""
     count = lambda kind: F.size(F.filter("base", lambda x: x.kind == kind)).cast("long").alias("n_" + kind)
     return find_personal_data(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", *map(count, KINDS[:4]), F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+        "doc_id", *map(count, KINDS[:4]), F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+        F.sha2(F.col("clean").cast("binary"), 256).alias("clean_sha256"),
     )

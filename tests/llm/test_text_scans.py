@@ -1,5 +1,6 @@
 """Scans on texts made up for the tests: addresses, numbers and messages are invented."""
 
+import math
 import random
 import re
 
@@ -46,10 +47,36 @@ def test_personal_data_against_plain_patterns(spark, documents):
 def test_terms_that_give_a_value_away(spark, documents):
     rows = [(i, f"case {chr(97 + i) * 4} of the zanzibar envoy, write to envoy@example.org about item {chr(97 + i) * 5}") for i in range(5)]
     rows += [(10 + i, f"the case of item {chr(97 + i) * 6} and what to write about other things") for i in range(15)]
-    found = personal_data.find_personal_data(documents(rows))
-    clean = {r.doc_id: r.text for r in documents(rows).select("doc_id", "text").join(found, "doc_id").select("doc_id", personal_data.sanitised(F.col("text"), F.col("spans")).alias("text")).collect()}
-    assert clean[0] == "case aaaa of the [TERM] [TERM], write to [EMAIL] about item aaaaa"
-    assert clean[10] == dict(rows)[10]
+    rows += [(30, None), (31, ""), (None, rows[0][1])]
+    clean = {r.doc_id: r.clean for r in personal_data.find_personal_data(documents(rows)).collect()}
+    assert clean[0] == clean[None] == "case aaaa of the [TERM] [TERM], write to [EMAIL] about item aaaaa"
+    assert clean[10] == dict(rows)[10] and clean[30] is None and clean[31] == ""
+    assert personal_data.find_personal_data(documents([])).count() == 0
+
+
+def test_terms_against_plain_counts(spark, documents):
+    """Made-up words beside made-up addresses; every text is short enough to be one context."""
+    draw = random.Random(11)
+    words, places = [a + b for a in ("bo", "ka", "li", "mu") for b in ("dan", "fer", "gol", "hin", "jus")], ["x1@y.org", "x2@y.org", "x3@y.org"]
+    friends = dict(zip(places, ("zanzibar", "envoy", "tulip"), strict=True))
+    texts = []
+    for _ in range(300):
+        place = draw.choice(places) if draw.random() < 0.1 else None
+        near = [friends[place]] if place and draw.random() < 0.9 else draw.sample(sorted(friends.values()), draw.random() < 0.02)
+        texts.append(" ".join(draw.sample(words, 5) + near + ([place] if place else [])))
+    unique = set(texts)
+    told = set()
+    for place in places:
+        having = {x for x in unique if place in x}
+        for word in {w for x in having for w in re.findall("[a-z]{3,}", x.replace(place, " "))}:
+            both, all_ = sum(word in x.split() for x in having), sum(word in re.findall("[a-z]{3,}", x) for x in unique)
+            share = len(having) / len(unique)
+            if both >= personal_data.LEAST_CONTEXTS and math.log(both / all_ / share) / -math.log(share) >= personal_data.MOST_DISCLOSED:
+                told.add((place, word))
+    docs = documents(list(enumerate(texts))).withColumn("text_hash", F.xxhash64("text"))
+    mentions = docs.select("text_hash", F.inline(F.transform(personal_data.personal_spans(F.col("text")), lambda x: F.struct(x.value.alias("value"), F.substring("text", F.lit(1), x.start).alias("context")))))
+    assert {tuple(x) for x in personal_data.disclosing_terms(docs, mentions).select("value", "term").collect()} == told
+    assert len(told) >= 2
 
 
 def test_copies_of_texts_dont_hide_terms(spark, documents):
