@@ -97,13 +97,17 @@ def cascade_delete(customer_ids, patients: DataFrame, records: DataFrame, featur
     and nothing of it is deleted.  Returns (report, survivors) where report has
     one row per (table_name, row_key, outcome) and survivors maps table name to
     its remaining rows.
+
+    The customers to delete are a list, so they are broadcast.  Their records may be many, and one record may hold
+    much of the feature table.  So each task hashes its share of the deleted records' ids and reads the features past
+    them; a sort would hold all features of that record in one task.
     """
     ids = list(set(customer_ids))
     target = patients.filter(F.col("customer_id").isin(ids)).select("customer_id").distinct()
     blocked = target.join(contracts.filter(F.col("customer_id").isin(ids)).select("customer_id"),
                           "customer_id", "left_semi")
-    doomed = target.join(blocked, "customer_id", "left_anti")
-    gone_records = records.join(doomed, "customer_id", "left_semi").select("health_data_id").distinct()
+    doomed = F.broadcast(target.join(blocked, "customer_id", "left_anti"))
+    gone_records = records.join(doomed, "customer_id", "left_semi").select("health_data_id").hint("shuffle_hash")
     gone_features = features.join(gone_records, "health_data_id", "left_semi")
     gone_members = members.join(doomed, "customer_id", "left_semi")
 

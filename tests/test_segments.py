@@ -6,6 +6,7 @@ import math
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from clinseg import schemas
 from clinseg.operators import kmeans as km
 from clinseg.operators import maintenance as mt
 from clinseg.operators import matrix as mx
@@ -183,6 +184,20 @@ def test_cascade_delete_blocks_and_cascades(spark):
     assert left == {"H2"}
 
 
+def test_cascade_delete_does_not_sort_features(spark):
+    tables = [spark.createDataFrame([], schemas.TABLES[x].schema) for x in
+              ("patient", "health_record", "health_feature", "account_member", "insurance_contract", "contract_benefit")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if many records were deleted
+    try:
+        report, survivors = mt.cascade_delete(["C1"], *tables)
+        plans = [x._jdf.queryExecution().sparkPlan().toString() for x in (report, survivors["health_feature"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for plan in plans:
+        assert "ShuffledHashJoin [health_data_id" in plan and "SortMergeJoin [health_data_id" not in plan
+
+
 def test_constraint_audit_checks(spark):
     contracts = spark.createDataFrame(
         [Row(contract_id="K1", customer_id="C", premium_amount=-1.0), Row(contract_id="K2", customer_id="C", premium_amount=0.0),
