@@ -49,6 +49,18 @@ def test_land_notes_round_trip_and_overwrite(spark, sf):
     assert len(again) == 50 and again[first] == "replaced"
 
 
+def test_note_documents_are_listed_and_read_by_tasks(spark, tmp_path):
+    for name in ("_a.json", "sub/b c%20.json"):  # made-up names and texts
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text('{"customer_id": "C", "note_date": "2020-01-02", "text": "é\\n"}', encoding="utf-8")
+    (tmp_path / "c.txt").write_text("{}")
+    for prefix in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}/"):
+        notes = nt.read_note_documents(spark, prefix)
+        assert notes.inputFiles() == []  # the driver would hold each of them
+        start = str(tmp_path) if prefix.startswith("/") else f"file:{tmp_path}"
+        assert sorted(map(tuple, notes.collect())) == [(f"{start}/{x}", "C", dt.date(2020, 1, 2), "é\n") for x in ("_a.json", "sub/b c%20.json")]
+
+
 def test_listing_a_landing_folder(spark):
     prefix = os.path.join(tempfile.mkdtemp(prefix="clinseg-list-"), "notes")
     docs = spark.createDataFrame([Row(file_path=f"{prefix}/sub/C{i}_note_20200101.json", payload='{"text": "x"}')
