@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,7 @@ KINDS = ("assign", "access", "hex", "learned")
 #: Documents of each sort, with and without what the patterns look for, that the model is fitted on, and how much of each.
 SAMPLE_DOCS = 600
 PIECE_CHARS = 2000
-#: How far behind a word for a credential tokens are tagged whatever they look like.
+#: How many characters behind a word for a credential a token counts as named by it.
 REACH_CHARS = 50
 
 _NAMES = r"(?ai:password|passwd|secret|token|api_?key)"
@@ -35,10 +34,13 @@ _SIGNS = r"(?:[Pp]ass(?:word|wd)|PASSW(?:OR)?D|[Ss]ecret|SECRET|[Tt]oken|TOKEN|(
 CREDENTIALS = ("password", "passwd", "passphrase", "passcode", "passkey", "pwd", "secret", "token", "credential", "credentials", "bearer", "api key", "access key", "private key", "secret key")
 _CREDENTIAL = re.compile(r"(?<![^\W_])(?:" + "|".join(x.replace(" ", "[ _-]?") for x in sorted(CREDENTIALS, key=len, reverse=True)) + r")(?![^\W_])", re.IGNORECASE)
 _CREDENTIAL_PARTS = ("pass", "pwd", "secret", "token", "credential", "bearer", "key")
-#: Tokens that may be secrets wherever they stand: 8 characters or more, with a digit.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{8,}")
-_TOKEN = re.compile(r"[\w+/-]+")
-_BEFORE = re.compile(r"[^\W\d]+|[^\w\s]")
+#: A token, or a single sign between tokens; only white space stands between them.
+_ITEM = re.compile(r"([\w+/-]+|[^\w\s])")
+_TOKEN = re.compile(r"[\w+/-]")
+#: Neighbouring tokens that the model is fitted on together, and the part of these pieces that is drawn where nothing hints at a secret.
+_LONGEST, _ORDINARY = 16, 0.1
+#: Different words whose scores a task keeps.
+_KNOWN_WORDS = 200_000
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 
@@ -52,67 +54,62 @@ def fixed_spans(text: str, values: bool = False) -> list[Span]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
+def _shape(token: str) -> str:
+    """The order in which small letters, capitals, digits and signs follow each other, cut after 6 changes."""
+    return re.sub(r"\d+", "9", re.sub(r"[A-Z]+", "A", re.sub(r"[^\W\d_A-Z]+", "a", token)))[:6]
+
+
 @dataclass
-class Run:
-    """Neighbouring tokens of a place where secrets may be, and what describes each."""
+class Tokens:
+    """All tokens and signs of a text in order."""
+
+    items: list[str]
+    start: np.ndarray
+    end: np.ndarray
+    #: How many tokens ago a word for a credential stood, up to 5; 0 if none is near.
+    since: np.ndarray
+    #: How many signs of the text are those of code, from 0 to 4.
+    code: int
+
+
+def tokens_of(text: str) -> Tokens:
+    parts = _ITEM.split(text)
+    ends = np.array([*map(len, parts)]).cumsum()
+    items, start, end = parts[1::2], ends[:-1:2], ends[1::2]
+    since = np.zeros(len(items), np.int64)
+    lowered = text.lower()
+    if any(x in lowered for x in _CREDENTIAL_PARTS):
+        for match in _CREDENTIAL.finditer(text):
+            low, high = np.searchsorted(start, [match.end(), match.end() + REACH_CHARS])
+            is_token = np.fromiter((_TOKEN.match(x) is not None for x in items[low:high]), bool, high - low)
+            since[low:high] = np.minimum(is_token.cumsum(), 5)
+    return Tokens(items, start, end, since, min(4, int(400 * sum(map(text.count, "={};")) / max(1, len(text)))))
 
-    spans: list[tuple[int, int]]
-    features: list[list[str]]
 
+def _own_features(token: str) -> list[str]:
+    return ["bias", f"shape {_shape(token)}", f"length {min(10, len(token) // 4)}"]
 
-def _shape(token: str) -> str:
-    """The order in which small letters, capitals, digits and signs follow each other, cut after 6 changes."""
-    return re.sub(r"\d+", "9", re.sub(r"[A-Z]+", "A", re.sub(r"[^\W\d_A-Z]+", "a", token)))[:6]
 
+def _near_features(token: str, since: int) -> list[str]:
+    named = f"named {since}" if since else "unnamed"
+    return [named, f"{named} {_shape(token)}"]
 
-def _places(text: str, credentials: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Where secrets may be: behind words for credentials, and at long tokens with digits; neighbouring places are one."""
-    near = []
-    for start, end in credentials:
-        rest = _TOKEN.match(text, min(len(text), end + REACH_CHARS))
-        near.append((start, rest.end() if rest else min(len(text), end + REACH_CHARS)))
-    places: list[tuple[int, int]] = []
-    for start, end in sorted(near + [m.span() for m in _CANDIDATE.finditer(text)]):
-        if places and start - places[-1][1] <= 3:
-            places[-1] = (places[-1][0], max(end, places[-1][1]))
-        else:
-            places.append((start, end))
-    return places
 
+def features_of(tokens: Tokens, i: int) -> list[str]:
+    """What describes a token: its shape and length, the four words and signs before it, the sign right after it, how many tokens ago a
+    word for a credential stood, and how much of the text is code."""
+    before = [x.lower() for x in tokens.items[max(0, i - 4) : i]]
+    after = tokens.items[i + 1][0] if i + 1 < len(tokens.items) and tokens.start[i + 1] == tokens.end[i] else ""
+    return [
+        *_own_features(tokens.items[i]), *_near_features(tokens.items[i], int(tokens.since[i])), f"code{tokens.code}", f"after {after}",
+        *(f"before {x}" for x in before), *(f"sign {x}" for x in before[-2:] if not x.isalnum()),
+    ]
 
-def token_runs(text: str) -> Iterator[Run]:
-    """The tokens of all places where secrets may be, a run for each place, with their features.
 
-    Features: the token's shape and length, the words and signs before it, the sign after it, how many tokens ago a word for a
-    credential stood, and of the whole text how many of its signs are those of code.
-    """
-    lowered = text.lower()
-    credentials = [m.span() for m in _CREDENTIAL.finditer(text)] if any(x in lowered for x in _CREDENTIAL_PARTS) else []
-    places = _places(text, credentials)
-    code = f"code{min(4, int(400 * sum(map(text.count, '={};')) / len(text)))}" if places else ""
-    passed = 0
-    for low, high in places:
-        run, since = Run([], []), None
-        for match in _TOKEN.finditer(text, low, high):
-            start, end = match.span()
-            while passed < len(credentials) and credentials[passed][1] <= start:
-                passed, since = passed + 1, 0
-            since = None if since is None else since + 1
-            before = [x.lower() for x in _BEFORE.findall(text, max(0, start - 40), start)[-4:]]
-            shape, named = _shape(match[0]), f"named {min(since, 5)}" if since else "unnamed"
-            run.features.append(
-                ["bias", code, f"shape {shape}", named, f"{named} {shape}", f"length {min(10, (end - start) // 4)}", "after " + text[end : end + 1].strip(),
-                 *(f"before {x}" for x in before), *(f"sign {x}" for x in before[-2:] if not x.isalpha())]
-            )
-            run.spans.append((start, end))
-        if run.spans:
-            yield run
-
-
-def tags_of(run: Run, secrets: list[Span]) -> list[int]:
+def tags_of(spans: list[tuple[int, int]], secrets: list[Span]) -> list[int]:
     """Begin, inside or outside for each token: those that overlap one secret follow each other."""
     tags, before = [], None
-    for start, end in run.spans:
+    for start, end in spans:
         holder = next((i for i, (_, low, high) in enumerate(secrets) if low < end and start < high), None)
         tags.append(OUTSIDE if holder is None else INSIDE if holder == before else BEGIN)
         before = holder
@@ -124,13 +121,15 @@ class SecretTagger:
 
     def __init__(self, weights: dict[str, list[float]], moves: list[list[float]]):
         self.weights, self.moves = weights, moves
+        self._words: dict[str, int] = {}
+        self._table = np.zeros((0, 13))
 
     @classmethod
     def fit(cls, runs: list[list[list[str]]], tags: list[list[int]], steps: int = 150, penalty: float = 1e-3) -> SecretTagger | None:
         """The likeliest weights for tagged runs, by gradient ascent (Adam); None if no run has a secret."""
         if not any(map(any, tags)):
             return None
-        longest = 16  # longer runs are fitted on in pieces
+        longest = _LONGEST  # longer runs are fitted on in pieces
         pieces = [(r[i : i + longest], t[i : i + longest]) for r, t in zip(runs, tags, strict=True) for i in range(0, len(r), longest)]
         column = {x: i for i, x in enumerate(sorted({x for r, _ in pieces for features in r for x in features}))}
         tokens = [(s, t, column[x]) for s, (r, _) in enumerate(pieces) for t, features in enumerate(r) for x in features]
@@ -166,33 +165,96 @@ class SecretTagger:
             weights = weights + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         return cls({x: weights[i].tolist() for x, i in column.items()}, weights[-3:].tolist())
 
+    def _sum(self, features: list[str]) -> list[float]:
+        known = [self.weights[x] for x in features if x in self.weights]
+        return [sum(x) for x in zip(*known, strict=True)] if known else [0.0, 0.0, 0.0]
+
+    def _of_word(self, item: str) -> list[float]:
+        """The scores that a token or sign gives to itself, to the token before it, to the next four and to the next two; then whether it is a token."""
+        low = item.lower()
+        return [
+            *self._sum([*_own_features(item), *_near_features(item, 0)]), *self._sum([f"after {item[0]}"]), *self._sum([f"before {low}"]),
+            *self._sum([] if low.isalnum() else [f"sign {low}"]), float(_TOKEN.match(item) is not None),
+        ]
+
+    def _rows(self, items: list[str]) -> np.ndarray:
+        """``_of_word`` of each item; words seen before are looked up."""
+        words = self._words
+        if len(words) > _KNOWN_WORDS:
+            words.clear()
+        if new := {*items}.difference(words):
+            rows, first = np.array([self._of_word(x) for x in new]), len(words)
+            if first + len(new) > len(self._table):
+                self._table = np.concatenate([self._table[:first], np.zeros((first + 2 * len(new) + 1000, 13))])
+            self._table[first : first + len(new)] = rows
+            words.update(zip(new, range(first, first + len(new)), strict=True))
+        return self._table[np.array([*map(words.__getitem__, items)], np.int64)]
+
+    def scores(self, tokens: Tokens) -> np.ndarray:
+        """The sum of the weights of ``features_of`` for each item and tag, in one go for the whole text."""
+        return self._scored(tokens, self._rows(tokens.items))
+
+    def _scored(self, tokens: Tokens, rows: np.ndarray) -> np.ndarray:
+        own, after, before, sign = (rows[:, i : i + 3] for i in range(0, 12, 3))
+        total = own + self._sum([f"code{tokens.code}"])
+        joined_on = np.append(tokens.start[1:] == tokens.end[:-1], False)[:, None]
+        total += np.where(joined_on, np.roll(after, -1, axis=0), self._sum(["after "]))
+        for i in range(1, 5):
+            total[i:] += before[:-i]
+        for i in range(1, 3):
+            total[i:] += sign[:-i]
+        for i in np.flatnonzero(tokens.since):
+            total[i] += np.subtract(self._sum(_near_features(tokens.items[i], int(tokens.since[i]))), self._sum(_near_features(tokens.items[i], 0)))
+        return total
+
     def tags(self, features: list[list[str]]) -> list[int]:
-        """The likeliest tags of a run (Viterbi)."""
-        best, back = [0.0, 0.0, 0.0], []
-        for i, names in enumerate(features):
-            known = [self.weights[x] for x in names if x in self.weights]
-            own = [sum(x[tag] for x in known) for tag in range(3)]
-            if i:
-                origins = [max(range(3), key=lambda x, tag=tag: best[x] + self.moves[x][tag]) for tag in range(3)]
-                back.append(origins)
-                best = [best[x] + self.moves[x][tag] + own[tag] for tag, x in enumerate(origins)]
-            else:
-                best = own
-        tags = [max(range(3), key=best.__getitem__)]
+        """The likeliest tags of neighbouring tokens (Viterbi)."""
+        return self.likeliest(np.array([self._sum(x) for x in features]).reshape(-1, 3))
+
+    def likeliest(self, scores: np.ndarray) -> list[int]:
+        """The likeliest tags for the scores of a whole text.
+
+        A token whose score for "outside" leads by more than the moves to and from its neighbours can make up for is outside
+        on the best path, whatever the neighbours are.  So the path is searched between such tokens.
+        """
+        moves = np.array(self.moves)
+        most = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[OUTSIDE]).max(axis=1)  # what the moves of each tag gain over those of "outside"
+        open_ = np.flatnonzero((scores + most)[:, 1:].max(axis=1) >= scores[:, OUTSIDE] - 1e-9)
+        tags = [OUTSIDE] * len(scores)
+        for part in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1):
+            if len(part):
+                low, high = int(part[0]), int(part[-1]) + 1
+                tags[low:high] = self._path(scores[low:high].tolist(), low > 0, high < len(scores))
+        return tags
+
+    def _path(self, scores: list[list[float]], after: bool, before: bool) -> list[int]:
+        """The best tags of a stretch that stands ``after`` and ``before`` a token outside, or at an end of the text."""
+        best, back = [x + self.moves[OUTSIDE][tag] * after for tag, x in enumerate(scores[0])], []
+        for own in scores[1:]:
+            origins = [max(range(3), key=lambda x, tag=tag: best[x] + self.moves[x][tag]) for tag in range(3)]
+            back.append(origins)
+            best = [best[x] + self.moves[x][tag] + own[tag] for tag, x in enumerate(origins)]
+        tags = [max(range(3), key=lambda x: best[x] + self.moves[x][OUTSIDE] * before)]
         for origins in reversed(back):
             tags.append(origins[tags[-1]])
         return tags[::-1]
 
     def spans(self, text: str) -> list[Span]:
+        """What the model takes for secrets among all tokens of the text."""
+        tokens = tokens_of(text)
+        rows = self._rows(tokens.items)
+        places = np.flatnonzero(rows[:, -1])
+        if not len(places):
+            return []
         found: list[Span] = []
-        for run in token_runs(text):
-            before = OUTSIDE
-            for (start, end), tag in zip(run.spans, self.tags(run.features), strict=True):
-                if tag == INSIDE and before != OUTSIDE:
-                    found[-1] = ("learned", found[-1][1], end)
-                elif tag != OUTSIDE:
-                    found.append(("learned", start, end))
-                before = tag
+        tags = np.array(self.likeliest(self._scored(tokens, rows)[places]))
+        for i in np.flatnonzero(tags):
+            start, end = int(tokens.start[places[i]]), int(tokens.end[places[i]])
+            before = tags[i - 1] if i else OUTSIDE
+            if tags[i] == INSIDE and before != OUTSIDE:
+                found[-1] = ("learned", found[-1][1], end)
+            else:
+                found.append(("learned", start, end))
         return found
 
 
@@ -232,11 +294,16 @@ def fit_on_texts(texts: list[str]) -> SecretTagger | None:
     """
     runs, tags = [], []
     for text in dict.fromkeys(texts):
-        longer, secret = with_made_up_secret(text, random.Random(text))
-        secrets = [secret, *fixed_spans(longer, values=True)]
-        for run in token_runs(longer):
-            runs.append(run.features)
-            tags.append(tags_of(run, secrets))
+        draw = random.Random(text)
+        longer, secret = with_made_up_secret(text, draw)
+        secrets, tokens = [secret, *fixed_spans(longer, values=True)], tokens_of(longer)
+        places = [i for i, x in enumerate(tokens.items) if _TOKEN.match(x)]
+        marks = tags_of([(int(tokens.start[i]), int(tokens.end[i])) for i in places], secrets)
+        for at in range(0, len(places), _LONGEST):
+            piece, own = places[at : at + _LONGEST], marks[at : at + _LONGEST]
+            if any(own) or any(tokens.since[i] for i in piece) or draw.random() < _ORDINARY:
+                runs.append([features_of(tokens, i) for i in piece])
+                tags.append(own)
     return SecretTagger.fit(runs, tags)
 
 

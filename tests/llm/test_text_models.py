@@ -62,6 +62,21 @@ def test_tagger_finds_what_patterns_miss(tagger):
         assert secrets.secret_spans(text, tagger) == []
 
 
+def test_every_token_is_tagged(tagger):
+    # a made-up name without digits, far from words for credentials
+    shaped = secrets.SecretTagger({"shape AaAa": [0.0, 5.0, 0.0]}, [[0.0] * 3] * 3)
+    text = f"{calm(random.Random(2), 500)} CorrectHorse {calm(random.Random(3), 500)}"
+    assert [text[start:end] for _, start, end in secrets.secret_spans(text, shaped)] == ["CorrectHorse"]
+    draw = random.Random(6)
+    for _ in range(30):
+        text = secrets.with_made_up_secret(calm(draw, draw.randrange(60)), draw)[0] + draw.choice(("", " = x;", "(é)", "\n\n-"))
+        tokens = secrets.tokens_of(text)
+        assert [text[a:b] for a, b in zip(tokens.start, tokens.end, strict=True)] == tokens.items and "".join(text.split()) == "".join(tokens.items)
+        features = [secrets.features_of(tokens, i) for i in range(len(tokens.items))]
+        sums = [[sum(tagger.weights[x][tag] for x in names if x in tagger.weights) for tag in range(3)] for names in features]
+        assert np.allclose(tagger.scores(tokens), sums)
+
+
 def test_tagger_on_held_out_texts(tagger):
     draw, found, wrong = random.Random(5), 0, 0
     for _ in range(300):
