@@ -233,3 +233,7 @@ def test_one_pass_measures_equal_both_matrices(spark, sf):
                                 mx.department_matrix(t.health_record, t.health_feature))):
         assert combined.columns == separate.columns
         assert combined.exceptAll(separate).count() == 0 and separate.exceptAll(combined).count() == 0
+
+
+def test_distances_to_candidates_take_little_memory():
+    assert km._BLOCK * km._CANDIDATES * (1 + km._PASSES) * 8 <= 4_000_000  # bytes of one table of distances, whatever the number of points
