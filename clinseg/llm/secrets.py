@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
-from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -27,8 +27,8 @@ _ASSIGN = re.compile(_NAMES + r"[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 _NAMED = ("password", "passwd", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: Where the patterns may match, for Spark.
-_SIGNS = r"(?:[Pp]ass(?:word|wd)|PASSW(?:OR)?D|[Ss]ecret|SECRET|[Tt]oken|TOKEN|(?i:api_?key))[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
+#: Where the patterns may match, for Spark, which searches each of these faster than all in one. The first looks at one letter before it tries the words.
+_SIGNS = (r"(?=[AaPpSsTt])(?:(?:[Pp]ass(?:word|wd)|PASSW(?:OR)?D|[Ss]ecret|SECRET|[Tt]oken|TOKEN|(?i:api_?key))[\"']?\x20*[:=]|AKIA[A-Z0-9]{16})", "[0-9a-f]{24}")
 
 #: Words for credentials, also those that no pattern knows.
 CREDENTIALS = ("password", "passwd", "passphrase", "passcode", "passkey", "pwd", "secret", "token", "credential", "credentials", "bearer", "api key", "access key", "private key", "secret key")
@@ -37,10 +37,11 @@ _CREDENTIAL_PARTS = ("pass", "pwd", "secret", "token", "credential", "bearer", "
 #: A token, or a single sign between tokens; only white space stands between them.
 _ITEM = re.compile(r"([\w+/-]+|[^\w\s])")
 _TOKEN = re.compile(r"[\w+/-]")
+_SMALL, _CAPITALS, _DIGITS = map(re.compile, (r"[^\W\d_A-Z]+", r"[A-Z]+", r"\d+"))
 #: Neighbouring tokens that the model is fitted on together, and the part of these pieces that is drawn where nothing hints at a secret.
 _LONGEST, _ORDINARY = 16, 0.1
-#: Different words whose scores a task keeps.
-_KNOWN_WORDS = 200_000
+#: Different stretches between white space that a task remembers, and their characters.
+_KNOWN_STRETCHES, _KNOWN_CHARS = 200_000, 4_000_000
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 
@@ -51,48 +52,74 @@ def fixed_spans(text: str, values: bool = False) -> list[Span]:
     if any(x in lowered for x in _NAMED):
         found += [("assign", *m.span(1 if values else 0)) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
-    return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
+    if max(map(len, text.split()), default=0) >= 24:  # a long number has no white space in it
+        found += [("hex", *m.span()) for m in _HEX.finditer(text)]
+    return found
 
 
 def _shape(token: str) -> str:
     """The order in which small letters, capitals, digits and signs follow each other, cut after 6 changes."""
-    return re.sub(r"\d+", "9", re.sub(r"[A-Z]+", "A", re.sub(r"[^\W\d_A-Z]+", "a", token)))[:6]
+    if token.isalpha():
+        if token.islower():
+            return "a"
+        if "A" <= token[0] <= "Z" and token[1:].islower():
+            return "Aa"
+    elif len(token) == 1 and not token.isalnum():
+        return token
+    return _DIGITS.sub("9", _CAPITALS.sub("A", _SMALL.sub("a", token)))[:6]
 
 
-@dataclass
 class Tokens:
-    """All tokens and signs of a text in order."""
-
-    items: list[str]
-    start: np.ndarray
-    end: np.ndarray
-    #: How many tokens ago a word for a credential stood, up to 5; 0 if none is near.
-    since: np.ndarray
-    #: How many signs of the text are those of code, from 0 to 4.
-    code: int
+    """All tokens and signs of a text in order. Their places are only worked out when they are asked for."""
+
+    def __init__(self, text: str):
+        self.text = text
+        #: How many signs of the text are those of code, from 0 to 4.
+        self.code = min(4, int(400 * sum(map(text.count, "={};")) / max(1, len(text))))
+        lowered = text.lower()
+        #: Where the words for credentials end.
+        self.credentials = [m.end() for m in _CREDENTIAL.finditer(text)] if any(x in lowered for x in _CREDENTIAL_PARTS) else []
+
+    @cached_property
+    def _parts(self) -> tuple[list[str], np.ndarray, np.ndarray]:
+        parts = _ITEM.split(self.text)
+        ends = np.array([*map(len, parts)]).cumsum()
+        return parts[1::2], ends[:-1:2], ends[1::2]
+
+    @property
+    def items(self) -> list[str]:
+        return self._parts[0]
+
+    @property
+    def start(self) -> np.ndarray:
+        return self._parts[1]
+
+    @property
+    def end(self) -> np.ndarray:
+        return self._parts[2]
+
+    @cached_property
+    def since(self) -> np.ndarray:
+        """How many tokens ago a word for a credential stood, up to 5; 0 if none is near."""
+        since = np.zeros(len(self.items), np.int64)
+        for end in self.credentials:
+            low, high = np.searchsorted(self.start, [end, end + REACH_CHARS])
+            is_token = np.fromiter((_TOKEN.match(x) is not None for x in self.items[low:high]), bool, high - low)
+            since[low:high] = np.minimum(is_token.cumsum(), 5)
+        return since
 
 
 def tokens_of(text: str) -> Tokens:
-    parts = _ITEM.split(text)
-    ends = np.array([*map(len, parts)]).cumsum()
-    items, start, end = parts[1::2], ends[:-1:2], ends[1::2]
-    since = np.zeros(len(items), np.int64)
-    lowered = text.lower()
-    if any(x in lowered for x in _CREDENTIAL_PARTS):
-        for match in _CREDENTIAL.finditer(text):
-            low, high = np.searchsorted(start, [match.end(), match.end() + REACH_CHARS])
-            is_token = np.fromiter((_TOKEN.match(x) is not None for x in items[low:high]), bool, high - low)
-            since[low:high] = np.minimum(is_token.cumsum(), 5)
-    return Tokens(items, start, end, since, min(4, int(400 * sum(map(text.count, "={};")) / max(1, len(text)))))
+    return Tokens(text)
 
 
-def _own_features(token: str) -> list[str]:
-    return ["bias", f"shape {_shape(token)}", f"length {min(10, len(token) // 4)}"]
+def _own_features(shape: str, length: int) -> list[str]:
+    return ["bias", f"shape {shape}", f"length {length}"]
 
 
-def _near_features(token: str, since: int) -> list[str]:
+def _near_features(shape: str, since: int) -> list[str]:
     named = f"named {since}" if since else "unnamed"
-    return [named, f"{named} {_shape(token)}"]
+    return [named, f"{named} {shape}"]
 
 
 def features_of(tokens: Tokens, i: int) -> list[str]:
@@ -100,8 +127,9 @@ def features_of(tokens: Tokens, i: int) -> list[str]:
     word for a credential stood, and how much of the text is code."""
     before = [x.lower() for x in tokens.items[max(0, i - 4) : i]]
     after = tokens.items[i + 1][0] if i + 1 < len(tokens.items) and tokens.start[i + 1] == tokens.end[i] else ""
+    shape = _shape(tokens.items[i])
     return [
-        *_own_features(tokens.items[i]), *_near_features(tokens.items[i], int(tokens.since[i])), f"code{tokens.code}", f"after {after}",
+        *_own_features(shape, min(10, len(tokens.items[i]) // 4)), *_near_features(shape, int(tokens.since[i])), f"code{tokens.code}", f"after {after}",
         *(f"before {x}" for x in before), *(f"sign {x}" for x in before[-2:] if not x.isalnum()),
     ]
 
@@ -121,8 +149,15 @@ class SecretTagger:
 
     def __init__(self, weights: dict[str, list[float]], moves: list[list[float]]):
         self.weights, self.moves = weights, moves
-        self._words: dict[str, int] = {}
-        self._table = np.zeros((0, 13))
+        steps = np.array(moves)
+        #: What the moves to and from each tag gain at most over those of "outside".
+        self._most = (steps - steps[:, [OUTSIDE]]).max(axis=0) + (steps - steps[OUTSIDE]).max(axis=1)
+        #: Words and signs that have a say in what comes after them.
+        self._telling = {x.split(" ", 1)[1] for x in weights if x.startswith(("before ", "sign "))}
+        self._stretches: dict[str, bytes] = {}
+        self._chars = 0
+        self._kinds: dict[tuple[str, int, str, str], bytes] = {}
+        self._table = np.zeros((1000, 10))
 
     @classmethod
     def fit(cls, runs: list[list[list[str]]], tags: list[list[int]], steps: int = 150, penalty: float = 1e-3) -> SecretTagger | None:
@@ -169,58 +204,69 @@ class SecretTagger:
         known = [self.weights[x] for x in features if x in self.weights]
         return [sum(x) for x in zip(*known, strict=True)] if known else [0.0, 0.0, 0.0]
 
-    def _of_word(self, item: str) -> list[float]:
-        """The scores that a token or sign gives to itself, to the token before it, to the next four and to the next two; then whether it is a token."""
-        low = item.lower()
-        return [
-            *self._sum([*_own_features(item), *_near_features(item, 0)]), *self._sum([f"after {item[0]}"]), *self._sum([f"before {low}"]),
-            *self._sum([] if low.isalnum() else [f"sign {low}"]), float(_TOKEN.match(item) is not None),
-        ]
-
-    def _rows(self, items: list[str]) -> np.ndarray:
-        """``_of_word`` of each item; words seen before are looked up."""
-        words = self._words
-        if len(words) > _KNOWN_WORDS:
-            words.clear()
-        if new := {*items}.difference(words):
-            rows, first = np.array([self._of_word(x) for x in new]), len(words)
-            if first + len(new) > len(self._table):
-                self._table = np.concatenate([self._table[:first], np.zeros((first + 2 * len(new) + 1000, 13))])
-            self._table[first : first + len(new)] = rows
-            words.update(zip(new, range(first, first + len(new)), strict=True))
-        return self._table[np.array([*map(words.__getitem__, items)], np.int64)]
+    def _row(self, item: str, after: str) -> bytes:
+        """The row in the table, as a 32-bit number, for a token or sign and the sign right after it; those that have the same scores share one."""
+        word = item.lower()
+        kind = (_shape(item), len(item) // 4 if len(item) < 40 else 10, word if word in self._telling else "", after)
+        row = self._kinds.get(kind)
+        if row is None:
+            at = len(self._kinds)
+            if at == len(self._table):
+                self._table = np.concatenate([self._table, np.zeros_like(self._table)])
+            self._table[at] = self._of_kind(*kind)
+            row = self._kinds[kind] = np.int32(at).tobytes()
+        return row
+
+    def _of_kind(self, shape: str, length: int, word: str, after: str) -> list[float]:
+        """The scores that a token or sign has by itself and by the sign right after it, those that it gives to each of the next two, and to
+        each of the two after these; then whether it is a token."""
+        far = self._sum([f"before {word}"])
+        near = far if word.isalnum() else self._sum([f"before {word}", f"sign {word}"])
+        return [*self._sum([*_own_features(shape, length), *_near_features(shape, 0), f"after {after}"]), *near, *far, float(_TOKEN.match(shape) is not None)]
+
+    def _rows(self, text: str) -> np.ndarray:
+        """``_of_kind`` of each token and sign; stretches seen before are looked up."""
+        known, stretches = self._stretches, text.split()
+        if len(known) > _KNOWN_STRETCHES or self._chars > _KNOWN_CHARS:
+            known.clear()
+            self._kinds.clear()
+            self._chars = 0
+        for x in {*stretches}.difference(known):
+            self._chars += len(x)
+            if x.isalnum():
+                known[x] = self._row(x, "")
+            else:
+                items = _ITEM.findall(x)
+                known[x] = b"".join(map(self._row, items, [*(item[0] for item in items[1:]), ""]))
+        return self._table[np.frombuffer(b"".join(map(known.__getitem__, stretches)), np.int32)]
 
     def scores(self, tokens: Tokens) -> np.ndarray:
         """The sum of the weights of ``features_of`` for each item and tag, in one go for the whole text."""
-        return self._scored(tokens, self._rows(tokens.items))
+        return self._scored(tokens, self._rows(tokens.text))
 
     def _scored(self, tokens: Tokens, rows: np.ndarray) -> np.ndarray:
-        own, after, before, sign = (rows[:, i : i + 3] for i in range(0, 12, 3))
-        total = own + self._sum([f"code{tokens.code}"])
-        joined_on = np.append(tokens.start[1:] == tokens.end[:-1], False)[:, None]
-        total += np.where(joined_on, np.roll(after, -1, axis=0), self._sum(["after "]))
+        total = rows[:, :3] + self._sum([f"code{tokens.code}"])
         for i in range(1, 5):
-            total[i:] += before[:-i]
-        for i in range(1, 3):
-            total[i:] += sign[:-i]
-        for i in np.flatnonzero(tokens.since):
-            total[i] += np.subtract(self._sum(_near_features(tokens.items[i], int(tokens.since[i]))), self._sum(_near_features(tokens.items[i], 0)))
+            total[i:] += rows[:-i, 3:6] if i < 3 else rows[:-i, 6:9]
+        if tokens.credentials:
+            for i in np.flatnonzero(tokens.since):
+                shape = _shape(tokens.items[i])
+                total[i] += np.subtract(self._sum(_near_features(shape, int(tokens.since[i]))), self._sum(_near_features(shape, 0)))
         return total
 
     def tags(self, features: list[list[str]]) -> list[int]:
         """The likeliest tags of neighbouring tokens (Viterbi)."""
-        return self.likeliest(np.array([self._sum(x) for x in features]).reshape(-1, 3))
+        return self.likeliest(np.array([self._sum(x) for x in features]).reshape(-1, 3)).tolist()
 
-    def likeliest(self, scores: np.ndarray) -> list[int]:
+    def likeliest(self, scores: np.ndarray) -> np.ndarray:
         """The likeliest tags for the scores of a whole text.
 
         A token whose score for "outside" leads by more than the moves to and from its neighbours can make up for is outside
         on the best path, whatever the neighbours are.  So the path is searched between such tokens.
         """
-        moves = np.array(self.moves)
-        most = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[OUTSIDE]).max(axis=1)  # what the moves of each tag gain over those of "outside"
-        open_ = np.flatnonzero((scores + most)[:, 1:].max(axis=1) >= scores[:, OUTSIDE] - 1e-9)
-        tags = [OUTSIDE] * len(scores)
+        outside, begin, inside = scores.T
+        open_ = np.flatnonzero(np.maximum(begin + self._most[BEGIN], inside + self._most[INSIDE]) >= outside - 1e-9)
+        tags = np.zeros(len(scores), np.int64)
         for part in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1):
             if len(part):
                 low, high = int(part[0]), int(part[-1]) + 1
@@ -242,12 +288,12 @@ class SecretTagger:
     def spans(self, text: str) -> list[Span]:
         """What the model takes for secrets among all tokens of the text."""
         tokens = tokens_of(text)
-        rows = self._rows(tokens.items)
+        rows = self._rows(text)
         places = np.flatnonzero(rows[:, -1])
         if not len(places):
             return []
         found: list[Span] = []
-        tags = np.array(self.likeliest(self._scored(tokens, rows)[places]))
+        tags = self.likeliest(self._scored(tokens, rows)[places])
         for i in np.flatnonzero(tags):
             start, end = int(tokens.start[places[i]]), int(tokens.end[places[i]])
             before = tags[i - 1] if i else OUTSIDE
@@ -307,14 +353,15 @@ def fit_on_texts(texts: list[str]) -> SecretTagger | None:
     return SecretTagger.fit(runs, tags)
 
 
-def _drawn(texts: DataFrame) -> list[str]:
-    """A piece around the place ``at`` of up to ``SAMPLE_DOCS`` texts: of those whose hashes share a slot, the one with the lowest.
+def _drawn(texts: DataFrame, at: Column, wanted: Column | None = None) -> list[str]:
+    """A piece around the place ``at`` of up to ``SAMPLE_DOCS`` wanted texts: of those whose hashes share a slot, the one with the lowest.
 
-    Each task passes on no more than a number for each slot, and the driver gets the pieces drawn.
+    Each task passes on no more than a number for each slot, and the driver gets the pieces drawn.  Only these texts are searched
+    for the place.
     """
     rows = texts.withColumn("hash", F.xxhash64("doc_id", "text"))
-    lowest = rows.groupBy(F.pmod("hash", F.lit(SAMPLE_DOCS))).agg(F.min("hash").alias("hash")).select("hash")
-    piece = F.substring("text", F.greatest(F.col("at") - PIECE_CHARS // 2, F.lit(1)), F.lit(PIECE_CHARS))
+    lowest = (rows if wanted is None else rows.filter(wanted)).groupBy(F.pmod("hash", F.lit(SAMPLE_DOCS))).agg(F.min("hash").alias("hash")).select("hash")
+    piece = F.substring("text", F.greatest(at - PIECE_CHARS // 2, F.lit(1)), F.lit(PIECE_CHARS))
     return [x.piece for x in sorted(rows.join(F.broadcast(lowest), "hash").groupBy("hash").agg(F.min(piece).alias("piece")).collect())]
 
 
@@ -323,10 +370,9 @@ def fit_on_documents(docs: DataFrame) -> SecretTagger | None:
 
     Half of them are drawn from those in which the patterns may match, however rare these are, and half from all.
     """
-    texts = docs.select("doc_id", "text").filter(F.length("text") > 0)
-    signed = texts.withColumn("at", F.regexp_instr("text", F.lit(_SIGNS))).filter("at > 0")
-    anywhere = texts.withColumn("at", F.pmod(F.xxhash64("doc_id"), F.length("text")).cast("int"))
-    return fit_on_texts(_drawn(signed) + _drawn(anywhere))
+    texts, text = docs.select("doc_id", "text").filter(F.length("text") > 0), F.col("text")
+    signed = _drawn(texts, F.regexp_instr("text", F.lit("|".join(_SIGNS))), text.rlike(_SIGNS[0]) | text.rlike(_SIGNS[1]))
+    return fit_on_texts(signed + _drawn(texts, F.pmod(F.xxhash64("doc_id"), F.length("text")).cast("int")))
 
 
 def spans_of(text: Column, tagger: SecretTagger | None) -> Column:

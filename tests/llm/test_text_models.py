@@ -77,6 +77,18 @@ def test_every_token_is_tagged(tagger):
         assert np.allclose(tagger.scores(tokens), sums)
 
 
+def test_unknown_words_share_their_scores(tagger, monkeypatch):
+    # many different words, made up for the test, must not each have their weights summed; what is found stays the same when words are forgotten
+    draw, sums, plain = random.Random(9), [], secrets.SecretTagger._sum
+    monkeypatch.setattr(secrets.SecretTagger, "_sum", lambda self, features: sums.append(1) or plain(self, features))
+    fresh = secrets.SecretTagger(tagger.weights, tagger.moves)
+    text = " ".join("".join(draw.choices("bdfglmnrst", k=draw.randint(5, 12))) + draw.choice(("", ",", ".")) for _ in range(5000)) + " the pwd is hunter2 now"
+    spans = fresh.spans(text)
+    assert [text[start:end] for _, start, end in spans] == ["hunter2"] and len(sums) < 1000
+    monkeypatch.setattr(secrets, "_KNOWN_CHARS", 100)
+    assert fresh.spans("some other words") == [] and fresh.spans(text) == spans
+
+
 def test_tagger_on_held_out_texts(tagger):
     draw, found, wrong = random.Random(5), 0, 0
     for _ in range(300):
